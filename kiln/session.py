@@ -9,8 +9,10 @@ and never invented here.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,9 +33,35 @@ def prepare(spark: SparkSession) -> SparkSession:
         spark.conf.set(CHECKPOINT_CONF, base)
     if base is not None and spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(base)
+    ship_package(spark)
     return spark
 
 
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (once per Spark context).
+
+    Python functions that run in tasks (Arrow-batched UDFs) refer to this package
+    by name; the zipped package is added to every executor's path.
+    """
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="kiln-pyfiles-")
+    target = os.path.join(folder, "kiln.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.join("kiln", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(id(sc))
+
+
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared checkpoint folder named by the session, or None when unset."""
     value = spark.conf.get(CHECKPOINT_CONF, None)
