@@ -80,9 +80,42 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/kiln-{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder so later rounds plan against a flat scan."""
-    return df.checkpoint(eager=True)
+def cut_lineage(df: DataFrame, name: str = "round") -> DataFrame:
+    """Write ``df`` as a Parquet table under the checkpoint folder and read it back.
+
+    Later rounds then plan against a flat scan of shared storage, and a lost
+    executor costs only the current round.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    p.getFileSystem(conf).delete(p, True)
+
+
+class Rounds:
+    """Lineage cuts of one iterative job: each round's state is a written table, and
+    tables two rounds old, which no plan reads any more, are deleted.  Only tables
+    this object wrote are ever removed."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.name = name
+        self.paths: list[str] = []
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        path = scratch_path(self.spark, self.name)
+        df.write.parquet(path)
+        self.paths.append(path)
+        while len(self.paths) > 2:
+            _delete(self.spark, self.paths.pop(0))
+        return self.spark.read.parquet(path)
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
