@@ -100,21 +100,24 @@ def _delete(spark: SparkSession, path: str) -> None:
 
 
 class Rounds:
-    """Lineage cuts of one iterative job: each round's state is a written table, and
-    tables two rounds old, which no plan reads any more, are deleted.  Only tables
-    this object wrote are ever removed."""
+    """Lineage cuts of one iterative job.  Each named slot holds one evolving state
+    (a frontier, a visited set, ...) as written tables; a slot's tables two rounds
+    old, which no plan reads any more, are deleted.  Tables cut with ``slot=None``
+    stay for the job's lifetime.  Only tables this object wrote are ever removed."""
 
     def __init__(self, spark: SparkSession, name: str):
         self.spark = spark
         self.name = name
-        self.paths: list[str] = []
+        self.slots: dict[str, list[str]] = {}
 
-    def cut(self, df: DataFrame) -> DataFrame:
+    def cut(self, df: DataFrame, slot: str | None = None) -> DataFrame:
         path = scratch_path(self.spark, self.name)
         df.write.parquet(path)
-        self.paths.append(path)
-        while len(self.paths) > 2:
-            _delete(self.spark, self.paths.pop(0))
+        if slot is not None:
+            paths = self.slots.setdefault(slot, [])
+            paths.append(path)
+            while len(paths) > 2:
+                _delete(self.spark, paths.pop(0))
         return self.spark.read.parquet(path)
 
 
