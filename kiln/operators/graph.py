@@ -246,3 +246,60 @@ def shortest_distances(
             F.coalesce("unbounded", F.lit(False)).alias("unbounded"),
         )
     )
+
+
+def grid_edges(cells: DataFrame) -> DataFrame:
+    """Directed 4-neighbour moves between open cells of each grid: ``grid, r, c, nr, nc``."""
+    open_cells = cells.filter(~F.col("blocked")).select("grid", "r", "c")
+    moves = cells.sparkSession.createDataFrame([(1, 0), (-1, 0), (0, 1), (0, -1)], "dr int, dc int")
+    step = open_cells.crossJoin(F.broadcast(moves)).select(
+        "grid", "r", "c", (F.col("r") + F.col("dr")).alias("nr"), (F.col("c") + F.col("dc")).alias("nc")
+    )
+    target = open_cells.select("grid", F.col("r").alias("nr"), F.col("c").alias("nc"))
+    return step.join(target, ["grid", "nr", "nc"])
+
+
+def grid_paths(cells: DataFrame, requests: DataFrame, max_rounds: int = 1_000_000) -> DataFrame:
+    """Shortest 4-neighbour path length, in cells, for every start/goal request.
+
+    ``cells``: ``grid, r, c, blocked``; ``requests``: ``request_id, grid, sr, sc, gr, gc``.
+    All requests advance together one step per round; a request leaves the frontier
+    once its goal is reached.  ``length`` is hops + 1, 0 when there is no path or an
+    end is blocked or off the grid; ``mean_length`` averages over all requests.
+    """
+    spark = cells.sparkSession
+    rounds = Rounds(spark, "grid-paths")
+    moves = rounds.cut(grid_edges(cells))
+    open_cells = cells.filter(~F.col("blocked")).select("grid", "r", "c")
+    req = requests.select("request_id", "grid", "sr", "sc", "gr", "gc")
+    start = req.join(open_cells, (req["grid"] == open_cells["grid"]) & (req["sr"] == open_cells["r"]) & (req["sc"] == open_cells["c"])).select(
+        "request_id", req["grid"], F.col("sr").alias("r"), F.col("sc").alias("c")
+    )
+    goals = req.select("request_id", F.col("gr").alias("r"), F.col("gc").alias("c"))
+    visited = rounds.cut(start.withColumn("d", F.lit(0)))
+    frontier = visited
+    found = rounds.cut(visited.join(goals, ["request_id", "r", "c"]).select("request_id", "d"))
+    level = 0
+    while True:
+        frontier = frontier.join(found.select("request_id"), "request_id", "left_anti")
+        if frontier.isEmpty():
+            break
+        level += 1
+        if level > max_rounds:
+            raise RoundLimitError(f"grid paths exceeded {max_rounds} rounds")
+        nxt = (
+            frontier.join(moves, ["grid", "r", "c"])
+            .select("request_id", "grid", F.col("nr").alias("r"), F.col("nc").alias("c"))
+            .join(visited.select("request_id", "r", "c"), ["request_id", "r", "c"], "left_anti")
+            .distinct()
+            .withColumn("d", F.lit(level))
+        )
+        frontier = rounds.cut(nxt, "frontier")
+        visited = rounds.cut(visited.unionByName(frontier), "visited")
+        reached = frontier.join(goals, ["request_id", "r", "c"]).select("request_id", "d")
+        found = rounds.cut(found.unionByName(reached), "found")
+    out = req.join(found, "request_id", "left").select(
+        "request_id", "grid", "sr", "sc", "gr", "gc", F.coalesce(F.col("d") + 1, F.lit(0)).cast("bigint").alias("length")
+    )
+    mean = out.agg(F.avg("length").alias("mean_length"))
+    return out.crossJoin(F.broadcast(mean))
