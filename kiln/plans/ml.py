@@ -233,7 +233,7 @@ FROM embeddings
 
 EMBEDDING_SELF_DOT_SQL = """
 SELECT vec_id, CASE WHEN embedding IS NULL THEN NULL
-  ELSE coalesce(list_sum(list_transform(embedding, x -> coalesce(CAST(x AS DOUBLE) * CAST(x AS DOUBLE), 0.0))), 0.0) END AS dot
+  ELSE coalesce(list_sum(list_transform(embedding, lambda x: coalesce(CAST(x AS DOUBLE) * CAST(x AS DOUBLE), 0.0))), 0.0) END AS dot
 FROM embeddings
 """
 
@@ -248,6 +248,6 @@ GROUP BY 1, 2
 
 PREDICT_LINEAR_SQL = """
 WITH s AS (SELECT vec_id, list_sum(list_transform(list_zip(embedding, range(64)),
-             p -> CAST(p[1] AS DOUBLE) * ((p[2] - 31.5) / 320))) - 0.05 AS z FROM embeddings)
+             lambda p: CAST(p[1] AS DOUBLE) * ((p[2] - 31.5) / 320))) - 0.05 AS z FROM embeddings)
 SELECT vec_id, 1 / (1 + exp(-z)) AS prob, CAST(1 / (1 + exp(-z)) > 0.5 AS INTEGER) AS pred FROM s
 """

@@ -130,7 +130,7 @@ _STOP_LIST = ", ".join(f"'{w}'" for w in T.STOP_WORDS)
 
 TOKENIZE_DOCUMENTS_SQL = (
     r"""
-WITH t AS (SELECT doc_id, list_filter(regexp_extract_all(lower(text), '\p{L}+'), x -> NOT list_contains(["""
+WITH t AS (SELECT doc_id, list_filter(regexp_extract_all(lower(text), '\p{L}+'), lambda x: NOT list_contains(["""
     + _STOP_LIST
     + r"""], x)) AS toks FROM documents WHERE text IS NOT NULL)
 SELECT doc_id, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, unnest(toks) AS term FROM t
