@@ -132,11 +132,11 @@ def accept_within_ttl(df: DataFrame, key: str, ts: Column, tie: Sequence[Column]
     Each key's records are folded in time order inside one task; the fold keeps
     only the last accepted time.
     """
-    entry = F.struct(ts.alias("t"), *[c.alias(f"_o{i}") for i, c in enumerate(tie)], F.col("_rid").alias("rid"))
+    entry = F.struct(ts.alias("t"), *[c.alias(f"_o{i}") for i, c in enumerate(tie)], F.col("_rid").alias("_k"))
     ided = df.withColumn("_rid", F.monotonically_increasing_id())
     lists = ided.groupBy(key).agg(F.array_sort(F.collect_list(entry)).alias("_l"))
     zero = F.struct(
-        F.lit(None).cast("double").alias("last"), F.array().cast("array<struct<rid:bigint,ok:boolean>>").alias("out")
+        F.lit(None).cast("double").alias("last"), F.array().cast("array<struct<_k:bigint,_ok:boolean>>").alias("out")
     )
 
     def step(acc: Column, x: Column) -> Column:
@@ -144,8 +144,8 @@ def accept_within_ttl(df: DataFrame, key: str, ts: Column, tie: Sequence[Column]
         ok = acc["last"].isNull() | (t - acc["last"] >= F.lit(float(ttl_seconds)))
         return F.struct(
             F.when(ok, t).otherwise(acc["last"]).alias("last"),
-            F.array_append(acc["out"], F.struct(x["rid"].alias("rid"), ok.alias("ok"))).alias("out"),
+            F.array_append(acc["out"], F.struct(x["_k"].alias("_k"), ok.alias("_ok"))).alias("out"),
         )
 
-    marks = lists.select(F.inline(F.aggregate("_l", zero, step)["out"]))
-    return ided.join(marks.withColumnRenamed("ok", "accepted"), ided["_rid"] == marks["rid"]).drop("_rid", "rid")
+    marks = lists.select(F.inline(F.aggregate("_l", zero, step)["out"])).withColumnRenamed("_ok", "accepted")
+    return ided.join(marks, ided["_rid"] == marks["_k"]).drop("_rid", "_k")
