@@ -85,3 +85,27 @@ def duck_rows(folder: str, sql: str):
             table = name[: -len(".parquet")]
             con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}')")
     return con.execute(sql).fetchall()
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        if math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(got_records, want_records, rel: float = 1e-9):
+    """Order-insensitive row comparison with a relative tolerance on floats."""
+    got = [tuple(normalise(v, 17) for v in r) for r in got_records]
+    want = [tuple(normalise(v, 17) for v in r) for r in want_records]
+    assert len(got) == len(want)
+    def key(r):
+        return repr(tuple(normalise(v, 4) if isinstance(v, float) else v for v in r))
+
+    got.sort(key=key)
+    want.sort(key=key)
+    for g, w in zip(got, want):
+        assert _close(g, w, rel), (g, w)
