@@ -17,7 +17,7 @@ VERB_SUFFIXES = (("ing", ""), ("ed", ""))
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
     session.prepare(spark)
-    return session.table(spark, base, "documents")
+    return session.spread(session.table(spark, base, "documents"))
 
 
 def word_counts(spark: SparkSession, base: str) -> DataFrame:

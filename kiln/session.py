@@ -124,3 +124,15 @@ class Rounds:
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` under the folder ``base``."""
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+
+
+def spread(df: DataFrame, per_core: int = 1) -> DataFrame:
+    """Spread rows over all cores before heavy per-row work when the scan yields
+    fewer partitions than cores (a few large files, single row groups).  Inputs
+    that already have enough partitions are left as they are, so large tables
+    pay no extra shuffle."""
+    sc = df.sparkSession.sparkContext
+    want = sc.defaultParallelism * per_core
+    if df.rdd.getNumPartitions() < want:
+        return df.repartition(want)
+    return df
