@@ -164,16 +164,25 @@ def decode_messages(raw: DataFrame) -> DataFrame:
     )
 
 
+def _keep(df: DataFrame, cond: Column, cols: list[str]) -> DataFrame:
+    """Rows meeting ``cond``, as a zero-or-one-element array that is inlined.
+
+    A plain filter on a decoded column would be pushed below the decoding
+    projection and evaluate the whole decoding twice; a generator is not, so
+    every message is decoded exactly once.
+    """
+    one = F.array(F.struct(*[F.col(c) for c in cols]))
+    return df.select(F.inline(F.filter(one, lambda _: cond)))
+
+
 def parse_events(raw: DataFrame) -> DataFrame:
     """Valid events with their topic position, one row per message read (copies kept)."""
-    return decode_messages(raw).filter(F.col("reason").isNull()).select(*EVENT_COLUMNS)
+    return _keep(decode_messages(raw), F.col("reason").isNull(), EVENT_COLUMNS)
 
 
 def dead_letters(raw: DataFrame) -> DataFrame:
     """Messages that are not valid events, with their decoded payload and reason."""
-    return decode_messages(raw).filter(F.col("reason").isNotNull()).select(
-        *POSITION, "payload", "reason"
-    )
+    return _keep(decode_messages(raw), F.col("reason").isNotNull(), [*POSITION, "payload", "reason"])
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
