@@ -112,3 +112,9 @@ SELECT f.country_code, f.country_name,
        CASE WHEN v.country IS NULL THEN 0.0 ELSE v.co2 END AS co2, v.country IS NOT NULL AS matched
 FROM f LEFT JOIN v ON f.country_name = v.country
 """
+
+POPULATION_PROJECTION_SQL = (
+    "WITH a AS (" + POPULATION_AS_OF_SQL + ")\n"
+    "SELECT country_code, CAST(2005 + 5 * i AS INTEGER) AS year, total * pow(0.99, i) AS projected\n"
+    "FROM a, range(21) t(i) WHERE a.year = 2005 AND a.total IS NOT NULL"
+)

@@ -60,3 +60,16 @@ SELECT d.site_id, d.year,
        CASE WHEN m.mx IS NULL OR m.mx = 0 THEN NULL ELSE predator / m.mx END AS predator_scaled
 FROM d JOIN m USING (site_id)
 """
+
+FIT_INTERACTION_RATES_SQL = """
+WITH d AS (SELECT DISTINCT ON (site_id, year) site_id, year, CAST(prey AS DOUBLE) AS p, CAST(predator AS DOUBLE) AS q FROM wildlife_counts),
+pr AS (SELECT a.site_id, ln(b.p / a.p) AS gp, ln(b.q / a.q) AS gq, a.p AS p0, a.q AS q0
+       FROM d a JOIN d b ON a.site_id = b.site_id AND b.year = a.year + 1
+       WHERE a.p > 0 AND a.q > 0 AND b.p > 0 AND b.q > 0),
+f AS (SELECT site_id, count(*) AS pairs, regr_slope(gp, q0) AS s1, regr_intercept(gp, q0) AS i1,
+             regr_slope(gq, p0) AS s2, regr_intercept(gq, p0) AS i2, var_pop(q0) AS vq, var_pop(p0) AS vp FROM pr GROUP BY 1)
+SELECT s.site_id, CAST(coalesce(f.pairs, 0) AS BIGINT) AS pairs,
+       CASE WHEN f.pairs >= 3 AND f.vq > 0 THEN f.i1 END AS alpha, CASE WHEN f.pairs >= 3 AND f.vq > 0 THEN -f.s1 END AS beta,
+       CASE WHEN f.pairs >= 3 AND f.vp > 0 THEN -f.i2 END AS gamma, CASE WHEN f.pairs >= 3 AND f.vp > 0 THEN f.s2 END AS delta
+FROM (SELECT DISTINCT site_id FROM d) s LEFT JOIN f USING (site_id)
+"""

@@ -153,3 +153,26 @@ SELECT source, symbol, count(*) AS count FROM (
   SELECT source, unnest(string_split(text, '')) AS symbol FROM documents WHERE text IS NOT NULL AND text <> '')
 GROUP BY 1, 2
 """
+
+TOP_TFIDF_TERMS_SQL = (
+    "WITH tok AS (" + TOKENIZE_DOCUMENTS_SQL + "),\n"
+    "tf AS (SELECT doc_id, term, count(*) / sum(count(*)) OVER (PARTITION BY doc_id) AS tf FROM tok GROUP BY 1, 2),\n"
+    "idf AS (SELECT term, ln((SELECT count(*) FROM documents) / count(DISTINCT doc_id)) AS idf FROM tok GROUP BY 1),\n"
+    "s AS (SELECT doc_id, term, tf * idf AS tfidf, row_number() OVER (PARTITION BY doc_id ORDER BY tf * idf DESC, term) AS rank\n"
+    "      FROM tf JOIN idf USING (term))\n"
+    "SELECT doc_id, CAST(rank AS INTEGER) AS rank, term, tfidf FROM s WHERE rank <= 10"
+)
+
+SECTION_TOP_TERMS_SQL = (
+    r"""
+WITH sec AS (SELECT doc_id, CAST(generate_subscripts(parts, 1) - 1 AS INTEGER) AS seq, unnest(parts) AS section
+             FROM (SELECT doc_id, regexp_split_to_array(text, '\r?\n') AS parts FROM documents WHERE text IS NOT NULL)),
+t AS (SELECT doc_id, seq, list_filter(regexp_extract_all(lower(section), '\p{L}+'), lambda x: NOT list_contains(["""
+    + _STOP_LIST
+    + r"""], x)) AS toks FROM sec WHERE seq >= 1),
+tok AS (SELECT doc_id, seq, generate_subscripts(toks, 1) AS pos, unnest(toks) AS term FROM t),
+c AS (SELECT doc_id, seq, term, count(*) AS count, min(pos) AS first FROM tok GROUP BY 1, 2, 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY doc_id, seq ORDER BY count DESC, first, term) AS rank FROM c)
+SELECT doc_id, seq, CAST(rank AS INTEGER) AS rank, term, count FROM r WHERE rank <= 10
+"""
+)
