@@ -8,6 +8,7 @@ use MLlib directly.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Sequence
 
 import numpy as np
@@ -67,8 +68,21 @@ def sigmoid_clipped(z: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(z, -LOGIT_CLIP, LOGIT_CLIP)))
 
 
-def _partials(weights: np.ndarray, bias: np.ndarray, vec: str, target: str) -> Callable:
-    """Arrow-batch function: per batch, loss and gradient sums for every model row."""
+def _batch_mask(keys, epoch: int, share: float, seed: int) -> np.ndarray:
+    """Rows of one epoch's mini-batch: the same seeded MD5 test as ``seeded_hash``."""
+    cut = int(share * 2**32)
+    out = np.empty(len(keys), dtype=bool)
+    for i, k in enumerate(keys):
+        h = int(hashlib.md5(f"{seed}:{k}:{epoch}".encode("utf-8")).hexdigest()[:8], 16)
+        out[i] = h < cut
+    return out
+
+
+def _partials(weights: np.ndarray, bias: np.ndarray, vec: str, target: str, sampled: Sequence[bool], key: str | None, epoch: int, share: float | None, seed: int) -> Callable:
+    """Arrow-batch function: per batch and model, row count, loss sum and gradient sums.
+
+    Models marked ``sampled`` see only the epoch's seeded mini-batch rows.
+    """
     k, d = weights.shape
 
     def run(batches):
@@ -77,35 +91,50 @@ def _partials(weights: np.ndarray, bias: np.ndarray, vec: str, target: str) -> C
                 continue
             x = np.stack(pdf[vec].to_numpy())
             y = pdf[target].to_numpy(dtype=float)
+            full = np.ones(len(pdf), dtype=bool)
+            part = _batch_mask(pdf[key].to_numpy(), epoch, share, seed) if (share is not None and any(sampled)) else full
+            m = np.stack([part if s else full for s in sampled], axis=1).astype(float)
             z = x @ weights.T + bias
             p = sigmoid_clipped(z)
             q = np.clip(p, PROB_CLIP, 1 - PROB_CLIP)
-            loss = -(y[:, None] * np.log(q) + (1 - y[:, None]) * np.log(1 - q)).sum(axis=0)
-            err = p - y[:, None]
-            gw = err.T @ x
-            gb = err.sum(axis=0)
+            loss = (-(y[:, None] * np.log(q) + (1 - y[:, None]) * np.log(1 - q)) * m).sum(axis=0)
+            err = (p - y[:, None]) * m
             yield pd.DataFrame(
                 {
                     "model": np.arange(k, dtype=np.int32),
-                    "n": np.full(k, len(pdf), dtype=np.int64),
+                    "n": m.sum(axis=0).astype(np.int64),
                     "loss": loss,
-                    "gb": gb,
-                    "gw": list(gw),
+                    "gb": err.sum(axis=0),
+                    "gw": list(err.T @ x),
                 }
             )
 
     return run
 
 
-def batch_gradients(data: DataFrame, weights: np.ndarray, bias: np.ndarray, vec: str, target: str):
+def batch_gradients(
+    data: DataFrame,
+    weights: np.ndarray,
+    bias: np.ndarray,
+    vec: str,
+    target: str,
+    sampled: Sequence[bool] | None = None,
+    key: str | None = None,
+    epoch: int = 1,
+    share: float | None = None,
+    seed: int = SEED,
+):
     """Mean loss and mean gradient of the log loss for each of ``k`` models in one pass.
 
-    Returns arrays ``loss[k]``, ``gw[k, d]``, ``gb[k]`` and the row count.  Only one
-    row per batch and model leaves the executors.
+    Returns arrays ``loss[k]``, ``gw[k, d]``, ``gb[k]`` and ``n[k]``.  Only one row per
+    batch and model leaves the executors.
     """
     k, d = weights.shape
-    parts = data.select(vec, target).mapInPandas(
-        _partials(weights, bias, vec, target), "model int, n bigint, loss double, gb double, gw array<double>"
+    sampled = list(sampled) if sampled is not None else [False] * k
+    cols = [c for c in (key, vec, target) if c]
+    parts = data.select(*cols).mapInPandas(
+        _partials(weights, bias, vec, target, sampled, key, epoch, share, seed),
+        "model int, n bigint, loss double, gb double, gw array<double>",
     )
     summed = parts.groupBy("model").agg(
         F.sum("n").alias("n"),
@@ -116,15 +145,15 @@ def batch_gradients(data: DataFrame, weights: np.ndarray, bias: np.ndarray, vec:
     loss = np.zeros(k)
     gb = np.zeros(k)
     gw = np.zeros((k, d))
-    n = 0
+    n = np.zeros(k)
     for r in summed:
-        n = int(r["n"])
-        loss[r["model"]] = r["loss"]
-        gb[r["model"]] = r["gb"]
-        gw[r["model"]] = np.asarray(r["gw"], dtype=float)
-    if n == 0:
-        return loss, gw, gb, 0
-    return loss / n, gw / n, gb / n, n
+        i = r["model"]
+        n[i] = r["n"]
+        loss[i] = r["loss"]
+        gb[i] = r["gb"]
+        gw[i] = np.asarray(r["gw"], dtype=float)
+    safe = np.where(n > 0, n, 1)
+    return loss / safe, gw / safe[:, None], gb / safe, n
 
 
 def train_logistic(
@@ -139,36 +168,33 @@ def train_logistic(
     key: str | None = None,
 ) -> list[dict]:
     """Train logistic regression for several ``(optimizer, learning rate)`` configurations
-    at once, sharing each epoch's scan.  Optimizers: ``gd`` (full batch), ``sgd``
-    (seeded mini-batch of ``batch_share`` of the rows per epoch, chosen by a hash of
-    key and epoch) and ``adam`` (full batch, 0.9 / 0.999 / 1e-8, bias-corrected).
+    at once, all sharing one scan per epoch.  Optimizers: ``gd`` (full batch), ``sgd``
+    (the epoch's seeded mini-batch of ``batch_share`` of the rows, chosen by an MD5 of
+    seed, key and epoch) and ``adam`` (full batch, 0.9 / 0.999 / 1e-8, bias-corrected).
     Weights start at 0; the loss is recorded before each update.
 
     Returns one record per configuration and epoch: ``optimizer, lr, epoch, loss,
     weights, bias``.
     """
     k = len(configs)
+    sampled = [opt == "sgd" for opt, _ in configs]
+    if any(sampled) and (batch_share is None or key is None):
+        raise ValueError("sgd needs batch_share and a key column")
     w = np.zeros((k, width))
     b = np.zeros(k)
     m_w = np.zeros((k, width))
     v_w = np.zeros((k, width))
     m_b = np.zeros(k)
     v_b = np.zeros(k)
-    data = data.select(*( [key] if key else []), vec, target).persist()
+    data = data.select(*([key] if key else []), vec, target).persist()
     out: list[dict] = []
     for t in range(1, epochs + 1):
-        if batch_share is not None and key is not None:
-            batch = data.filter(
-                seeded_hash(F.concat_ws(":", F.col(key).cast("string"), F.lit(str(t))), seed) < F.lit(int(batch_share * 2**32))
-            )
-        else:
-            batch = data
-        loss, gw, gb, n = batch_gradients(batch, w, b, vec, target)
+        loss, gw, gb, n = batch_gradients(data, w, b, vec, target, sampled, key, t, batch_share, seed)
         for i, (opt, lr) in enumerate(configs):
             out.append(
                 {"optimizer": opt, "lr": lr, "epoch": t, "loss": float(loss[i]), "weights": w[i].tolist(), "bias": float(b[i])}
             )
-            if n == 0:
+            if n[i] == 0:
                 continue
             if opt == "adam":
                 m_w[i] = 0.9 * m_w[i] + 0.1 * gw[i]

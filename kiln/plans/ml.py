@@ -85,12 +85,11 @@ def logistic_adam(spark: SparkSession, base: str, lr: float = 0.01, epochs: int
 
 def learning_curves(spark: SparkSession, base: str, epochs: int = 100) -> DataFrame:
     """Loss per epoch for three optimisers and five rates (all full batch except sgd,
-    which samples a tenth per epoch), trained side by side; test accuracy of each
-    final model."""
+    which samples a tenth per epoch), all fifteen trained in one scan per epoch;
+    test accuracy of each final model."""
     train = training_rows(spark, base)
-    configs = [(o, r) for o in ("gd", "adam") for r in RATES]
-    recs = M.train_logistic(train, "x", "y", WIDTH, configs, epochs)
-    recs += M.train_logistic(train, "x", "y", WIDTH, [("sgd", r) for r in RATES], epochs, batch_share=0.1, key="vec_id")
+    configs = [(o, r) for o in OPTIMIZERS for r in RATES]
+    recs = M.train_logistic(train, "x", "y", WIDTH, configs, epochs, batch_share=0.1, key="vec_id")
     hist = _history(spark, recs)
     final = {(r["optimizer"], r["lr"]): r for r in recs if r["epoch"] == epochs}
     models = spark.createDataFrame(

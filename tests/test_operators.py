@@ -299,3 +299,29 @@ def test_concessions_and_floors(spark):
     assert df.count() == 127
     pick = ranking.select_with_concessions(df, ["academic", "financial", "health"], 0.1, ["r", "j", "f"]).collect()[0]
     assert (pick.r, pick.j, pick.f) == (12, 4, 4)
+
+
+def test_logistic_training_shares_one_scan(spark):
+    import random
+
+    from kiln.operators import ml
+
+    rng = random.Random(2)
+    rows = []
+    for i in range(400):
+        x = [rng.gauss(0, 1) for _ in range(4)]
+        rows.append((i, x, float(x[0] + 0.5 * x[1] > 0)))
+    df = spark.createDataFrame(rows, "id long, x array<double>, y double")
+    recs = ml.train_logistic(df, "x", "y", 4, [("gd", 0.5), ("adam", 0.05), ("sgd", 0.5)], epochs=15, batch_share=0.2, key="id")
+    by = {}
+    for r in recs:
+        by.setdefault(r["optimizer"], []).append(r["loss"])
+    for losses in by.values():
+        assert abs(losses[0] - math.log(2)) < 1e-12
+    assert by["gd"][-1] < by["gd"][0] and by["adam"][-1] < by["adam"][0]
+    mask = ml._batch_mask(list(range(400)), 3, 0.2, 42)
+    assert 40 < mask.sum() < 120
+    hashed = spark.range(400).select(
+        (ml.seeded_hash(F.concat_ws(":", F.col("id").cast("string"), F.lit("3"))) < int(0.2 * 2**32)).alias("m")
+    )
+    assert [r.m for r in hashed.orderBy(F.monotonically_increasing_id()).collect()] == list(mask)
