@@ -86,12 +86,11 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
             .distinct()
         )
         nxt = rounds.cut(small, "edges")
-        # Converged when no edge's low end is itself the high end of another edge
-        # (every edge points at a star centre) and the edge set stopped changing.
-        chain = nxt.join(nxt.select(F.col("hi").alias("lo")).distinct(), "lo", "left_semi")
+        # Converged when the edge set stopped changing; each difference test stops
+        # at the first differing edge.
         same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
         e = nxt
-        if same and chain.isEmpty():
+        if same:
             break
     else:
         raise RoundLimitError(f"connected components did not converge in {max_rounds} rounds")
@@ -116,7 +115,7 @@ def shortest_hops(edges: DataFrame, source: int, src: str = "src", dst: str = "d
     start = verts.filter(F.col("vertex") == source).select(
         "vertex", F.lit(0).cast("bigint").alias("hops"), F.array(F.col("vertex")).alias("path")
     )
-    visited = rounds.cut(start)
+    visited = rounds.cut(start, "visited")
     frontier = visited
     level = 0
     while not frontier.isEmpty():
@@ -130,8 +129,9 @@ def shortest_hops(edges: DataFrame, source: int, src: str = "src", dst: str = "d
         new = cand.groupBy("vertex").agg(F.min("path").alias("path")).select(
             "vertex", F.lit(level).cast("bigint").alias("hops"), "path"
         )
-        frontier = rounds.cut(new, "frontier")
-        visited = rounds.cut(visited.unionByName(frontier), "visited")
+        # One written table per level: the frontier is read back from it.
+        visited = rounds.cut(visited.unionByName(new), "visited")
+        frontier = visited.filter(F.col("hops") == level)
     return verts.join(visited, "vertex", "left").select("vertex", "hops", "path")
 
 
