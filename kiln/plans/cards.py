@@ -104,3 +104,15 @@ SELECT c.card_id,
        CAST(count(*) FILTER (WHERE o = 'undecided') AS BIGINT) AS undecided
 FROM c LEFT JOIN p USING (card_id) GROUP BY c.card_id
 """
+
+# Columns of the card table, in table order.
+CARD_COLUMNS = ["card_id", "name", "artist", "attack", "health", "rarity", "cardClass", "cost", "text"]
+
+PROFILE_CARDS_SQL = (
+    "WITH c AS (SELECT * FROM cards WHERE artist IS NOT NULL AND attack IS NOT NULL AND health IS NOT NULL)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{col}' AS column_name, {i + 1} AS position, count(\"{col}\") AS non_null, "
+        f"count(DISTINCT \"{col}\") + CAST(count(*) > count(\"{col}\") AS BIGINT) AS distinct_values FROM c"
+        for i, col in enumerate(CARD_COLUMNS)
+    )
+)

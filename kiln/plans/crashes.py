@@ -133,3 +133,14 @@ SELECT CAST(floor(latitude * 100) AS BIGINT) AS lat_cell, CAST(floor(longitude *
 FROM crashes WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND NOT (latitude = 0 AND longitude = 0)
 GROUP BY 1, 2, 3
 """
+
+INJURY_CORRELATIONS_SQL = (
+    "WITH c AS (SELECT " + ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in INJURY_COLUMNS) + " FROM crashes)\n"
+    + "\nUNION ALL\n".join(
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) < 2 "
+        f"OR stddev_samp({a}) FILTER (WHERE {b} IS NOT NULL) = 0 OR stddev_samp({b}) FILTER (WHERE {a} IS NOT NULL) = 0 THEN NULL "
+        f"ELSE covar_samp({a}, {b}) / (stddev_samp({a}) FILTER (WHERE {b} IS NOT NULL) * stddev_samp({b}) FILTER (WHERE {a} IS NOT NULL)) END AS corr FROM c"
+        for a in INJURY_COLUMNS
+        for b in INJURY_COLUMNS
+    )
+)

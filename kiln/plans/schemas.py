@@ -73,3 +73,20 @@ WITH f AS (SELECT DISTINCT ON (subject, version, position) * FROM schema_fields)
 SELECT subject, version, position, field, type, nullable FROM f
 WHERE version = (SELECT max(version) FROM f g WHERE g.subject = f.subject)
 """
+
+SCHEMA_COMPATIBILITY_SQL = """
+WITH f AS (SELECT DISTINCT ON (subject, version, position) * FROM schema_fields),
+v AS (SELECT subject, version, lag(version) OVER (PARTITION BY subject ORDER BY version) AS previous_version
+      FROM (SELECT DISTINCT subject, version FROM f)),
+p AS (SELECT v.subject, v.version, v.previous_version, o.field, o.type AS old_type, o.nullable AS old_nullable, n.type AS new_type
+      FROM v JOIN f o ON o.subject = v.subject AND o.version = v.previous_version
+      LEFT JOIN f n ON n.subject = v.subject AND n.version = v.version AND n.field = o.field),
+r AS (SELECT subject, version, previous_version,
+             coalesce(list_sort(list_distinct(list(field) FILTER (WHERE new_type IS NULL))), []) AS removed,
+             coalesce(list_sort(list_distinct(list(field) FILTER (WHERE new_type IS NOT NULL AND new_type <> old_type AND NOT old_nullable))), []) AS retyped
+      FROM p GROUP BY 1, 2, 3)
+SELECT v.subject, v.version, v.previous_version,
+       len(coalesce(r.removed, [])) = 0 AND len(coalesce(r.retyped, [])) = 0 AS compatible,
+       coalesce(r.removed, []) AS removed, coalesce(r.retyped, []) AS retyped
+FROM v LEFT JOIN r USING (subject, version, previous_version) WHERE v.previous_version IS NOT NULL
+"""
