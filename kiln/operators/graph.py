@@ -276,12 +276,12 @@ def grid_paths(cells: DataFrame, requests: DataFrame, max_rounds: int = 1_000_00
         "request_id", req["grid"], F.col("sr").alias("r"), F.col("sc").alias("c")
     )
     goals = req.select("request_id", F.col("gr").alias("r"), F.col("gc").alias("c"))
-    visited = rounds.cut(start.withColumn("d", F.lit(0)))
-    frontier = visited
-    found = rounds.cut(visited.join(goals, ["request_id", "r", "c"]).select("request_id", "d"))
+    visited = rounds.cut(start.withColumn("d", F.lit(0)), "visited")
     level = 0
     while True:
-        frontier = frontier.join(found.select("request_id"), "request_id", "left_anti")
+        # One written table per round: frontier and reached goals are read back from it.
+        found = visited.join(goals, ["request_id", "r", "c"]).select("request_id", "d")
+        frontier = visited.filter(F.col("d") == level).join(found.select("request_id"), "request_id", "left_anti")
         if frontier.isEmpty():
             break
         level += 1
@@ -294,10 +294,8 @@ def grid_paths(cells: DataFrame, requests: DataFrame, max_rounds: int = 1_000_00
             .distinct()
             .withColumn("d", F.lit(level))
         )
-        frontier = rounds.cut(nxt, "frontier")
-        visited = rounds.cut(visited.unionByName(frontier), "visited")
-        reached = frontier.join(goals, ["request_id", "r", "c"]).select("request_id", "d")
-        found = rounds.cut(found.unionByName(reached), "found")
+        visited = rounds.cut(visited.unionByName(nxt), "visited")
+    found = visited.join(goals, ["request_id", "r", "c"]).select("request_id", "d")
     out = req.join(found, "request_id", "left").select(
         "request_id", "grid", "sr", "sc", "gr", "gc", F.coalesce(F.col("d") + 1, F.lit(0)).cast("bigint").alias("length")
     )
