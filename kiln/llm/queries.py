@@ -9,10 +9,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import exact_dedup, secret_scan
+from kiln.llm import exact_dedup, secret_scan, url_filter
+from kiln.llm.url_filter import UrlRule
 from kiln.session import prepare, table
 
 
+URL_RULES = [
+    UrlRule("allow", "com"),
+    UrlRule("block", "example.com", "/en/"),
+    UrlRule("allow", "www.example.com", "/en/"),
+    UrlRule("block", "net", "/es/"),
+    UrlRule("block", "net", "/fr/"),
+]
+
+
+def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Which pages the url filter lets in, and by which rule or template."""
+    pages = table(prepare(spark), tables, "pages").select("page_id", "url")
+    found = url_filter.filter_urls(pages, URL_RULES)
+    return found.select("page_id", "host", "path", "rule", "verdict", "template", "purity")
+
+
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Which documents repeat another's text, and which one of each group stays."""
     docs = table(prepare(spark), tables, "documents")
