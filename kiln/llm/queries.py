@@ -6,12 +6,12 @@ account of what its operator decided for every row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import exact_dedup, secret_scan, url_filter
+from kiln.llm import exact_dedup, language, quality, secret_scan, url_filter
 from kiln.llm.url_filter import UrlRule
-from kiln.session import prepare, table
+from kiln.session import cut_lineage, prepare, table
 
 
 URL_RULES = [
@@ -49,3 +49,22 @@ def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
         F.sha2(listed(F.filter("secrets", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
     )
+
+
+def text_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Score of every document's text, learned from the labels outside the held-out fifth."""
+    docs = table(prepare(spark), tables, "documents")
+    kept_out = language.held_out(F.col("doc_id"), 5, 0)
+    rows = cut_lineage(quality.text_features(docs), "features")
+    model = quality.train(rows.filter(~kept_out), table(spark, tables, "labels"))
+    scored = quality.score(rows, model)
+    return scored.select("doc_id", kept_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, learned from the named ones outside the held-out quarter."""
+    docs = table(prepare(spark), tables, "documents")
+    kept_out = language.held_out(F.col("doc_id"), 4, 2)
+    profiles = language.learn_profiles(docs.filter(~kept_out))
+    found = language.identify(docs, profiles)
+    return found.select("doc_id", kept_out.alias("held_out"), "lang_pred", "score")
