@@ -6,10 +6,12 @@ account of what its operator decided for every row.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import exact_dedup, language, quality, secret_scan, url_filter
+from kiln.llm import exact_dedup, language, merge_replay, packing, quality, secret_scan, tokens, url_filter
 from kiln.llm.url_filter import UrlRule
 from kiln.session import cut_lineage, prepare, table
 
@@ -68,3 +70,20 @@ def document_language(spark: SparkSession, tables: str) -> DataFrame:
     profiles = language.learn_profiles(docs.filter(~kept_out))
     found = language.identify(docs, profiles)
     return found.select("doc_id", kept_out.alias("held_out"), "lang_pred", "score")
+
+
+def encoded_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Token count of every document, with checksums of its ids and of the text they decode to."""
+    docs = table(prepare(spark), tables, "documents")
+    ranks = tokens.rank_file(tokens.tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+    def digest(replay: merge_replay.MergeReplay, ids) -> tuple[int, str, str]:
+        return len(ids), hashlib.sha256(ids.tobytes()).hexdigest(), hashlib.sha256(replay.decode(ids)).hexdigest()
+
+    return merge_replay.encode_texts(docs, ranks, digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Place of every piece of every document in training sequences of 1,024 tokens."""
+    docs = table(prepare(spark), tables, "documents")
+    return packing.pack(docs, tokens.json_vocabulary(tokens.tokenizer_file("byte_bpe_50k.json")))

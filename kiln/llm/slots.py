@@ -47,14 +47,18 @@ def probe(rows: DataFrame, pieces: DataFrame, *keys: Column, flag: str, slots: i
     )
 
 
+def _others(ids: DataFrame, key: str) -> DataFrame:
+    return ids.select(F.col(key).alias("_other")).distinct()
+
+
 def rows_with(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows whose key is among ``ids``; only they and a few strangers are shuffled."""
     near = probe(rows, bitmaps(ids, F.col(key)), F.col(key), flag="_near").filter("_near").drop("_near")
-    return near.join(ids.select(key).distinct(), key, "left_semi")
+    return near.join(_others(ids, key), F.col(key).eqNullSafe(F.col("_other")), "left_semi")
 
 
 def rows_without(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     """Rows whose key is not among ``ids``; rows that are surely absent stay in place."""
     near = probe(rows, bitmaps(ids, F.col(key)), F.col(key), flag="_near")
-    doubtful = near.filter("_near").drop("_near").join(ids.select(key).distinct(), key, "left_anti")
+    doubtful = near.filter("_near").drop("_near").join(_others(ids, key), F.col(key).eqNullSafe(F.col("_other")), "left_anti")
     return near.filter(~F.col("_near")).drop("_near").unionByName(doubtful)
