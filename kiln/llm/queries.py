@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import exact_dedup, language, merge_replay, packing, quality, secret_scan, tokens, url_filter
+from kiln.llm import exact_dedup, language, merge_replay, near_dedup, packing, quality, secret_scan, tokens, url_filter
 from kiln.llm.url_filter import UrlRule
 from kiln.session import cut_lineage, prepare, table
 
@@ -87,3 +87,8 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """Place of every piece of every document in training sequences of 1,024 tokens."""
     docs = table(prepare(spark), tables, "documents")
     return packing.pack(docs, tokens.json_vocabulary(tokens.tokenizer_file("byte_bpe_50k.json")))
+
+
+def near_copies(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share at least 85 per cent of their three-word shingles."""
+    return near_dedup.near_duplicates(table(prepare(spark), tables, "documents"), words=3, percent=85, rows=6)
