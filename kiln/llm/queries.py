@@ -11,9 +11,9 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import exact_dedup, language, merge_replay, near_dedup, packing, quality, secret_scan, tokens, url_filter
+from kiln.llm import exact_dedup, language, merge_replay, near_dedup, packing, quality, secret_scan, tokens, training_order, url_filter, vector_links
 from kiln.llm.url_filter import UrlRule
-from kiln.session import cut_lineage, prepare, table
+from kiln.session import cut_lineage, prepare, scratch_path, table
 
 
 URL_RULES = [
@@ -92,3 +92,15 @@ def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of documents that share at least 85 per cent of their three-word shingles."""
     return near_dedup.near_duplicates(table(prepare(spark), tables, "documents"), words=3, percent=85, rows=6)
+
+
+def near_vectors(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of embeddings whose cosine is at least 0.95."""
+    return vector_links.vector_links(table(prepare(spark), tables, "embeddings"))
+
+
+def training_slots(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents as token shards in training order and list each sequence's place."""
+    docs = table(prepare(spark), tables, "documents")
+    ranks = tokens.json_vocabulary(tokens.tokenizer_file("byte_bpe_50k.json"))
+    return training_order.materialise(docs, ranks, scratch_path(spark, "training"), seed=20250101)
