@@ -57,6 +57,15 @@ def adjacency(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame
     )
 
 
+def _all_stars(pairs: DataFrame) -> bool:
+    """Whether every larger end has one smaller end that has none itself."""
+    ends = pairs.select(F.col("hi").alias("v"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        pairs.select(F.col("lo").alias("v"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    sums = ends.groupBy("v").agg(F.sum("up").alias("up"), F.max("down").alias("down"))
+    return sums.filter("up > 1 or up = 1 and down = 1").isEmpty()
+
+
 def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 64) -> DataFrame:
     """Label each vertex with the smallest vertex of its connected component.
 
@@ -64,34 +73,19 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", m
     edge joins a vertex to its component's minimum; O(log n) rounds on typical
     graphs.  Raises ``RoundLimitError`` when ``max_rounds`` is reached.
     """
-    spark = edges.sparkSession
-    rounds = Rounds(spark, "components")
-    e = rounds.cut(undirected_pairs(edges, src, dst))
+    rounds = Rounds(edges.sparkSession, "components")
+    e = rounds.cut(undirected_pairs(edges, src, dst), "edges")
     for _ in range(max_rounds):
+        if _all_stars(e):
+            break
         # Large star: each vertex points its larger neighbours at its smallest neighbour.
         d = both_directions(e)
-        m = d.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        large = d.filter(F.col("v") > F.col("u")).join(m, "u").select(
-            F.least("v", "m").alias("lo"), F.greatest("v", "m").alias("hi")
-        )
-        large = large.filter(F.col("lo") != F.col("hi")).distinct()
+        m = d.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("m", "u").alias("m"))
+        large = d.filter(F.col("v") > F.col("u")).join(m, "u").select("m", F.col("v").alias("u")).distinct()
         # Small star: each vertex and its smaller neighbours point at the smallest of them.
-        m2 = large.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
-        small = (
-            large.join(m2, large["hi"] == m2["u"])
-            .select(F.col("lo").alias("x"), "m")
-            .unionByName(m2.select(F.col("u").alias("x"), "m"))
-            .filter(F.col("x") != F.col("m"))
-            .select(F.least("x", "m").alias("lo"), F.greatest("x", "m").alias("hi"))
-            .distinct()
-        )
-        nxt = rounds.cut(small, "edges")
-        # Converged when the edge set stopped changing; each difference test stops
-        # at the first differing edge.
-        same = nxt.exceptAll(e).isEmpty() and e.exceptAll(nxt).isEmpty()
-        e = nxt
-        if same:
-            break
+        m2 = large.groupBy("u").agg(F.min("m").alias("low"))
+        small = large.join(m2, "u").select("low", F.explode(F.array("u", "m")).alias("hi")).filter(F.col("low") != F.col("hi"))
+        e = rounds.cut(small.select(F.col("low").alias("lo"), "hi").distinct(), "edges")
     else:
         raise RoundLimitError(f"connected components did not converge in {max_rounds} rounds")
     labels = e.groupBy(F.col("hi").alias("vertex")).agg(F.min("lo").alias("component"))
