@@ -4,11 +4,11 @@ A text is the set of its word shingles.  A sketch fills its coordinates in round
 round throws every shingle into a hashed bin, and a coordinate keeps the smallest value of
 the first round that reached it; the last rounds visit each bin in turn, so every coordinate
 fills (Dahlgaard, Knudsen and Thorup, 2017).  Texts that agree on a band of coordinates are
-compared on their full sets.
+candidates.
 
-Equal sets are one text.  In a band's bucket each text is compared with the smallest key
-first.  Distances obey the triangle inequality, so of the texts that are unlike that one,
-most comparisons with the rest of the bucket are settled without making them.
+Equal sets are one text.  Candidates that hang together form a family, and all members of a
+family are compared on their full sets, block by block.  A meeting of two blocks reports only
+which members hang together, never every pair.
 """
 
 from __future__ import annotations
@@ -16,16 +16,20 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.batches import map_texts
+from kiln.llm.blocks import facing_blocks
 from kiln.llm.slots import rows_with
 from kiln.operators.graph import connected_components
 from kiln.session import cut_lineage
 
 #: Coordinates of a sketch.
 COORDINATES = 192
+#: Texts in a block; two blocks meet in one step.
+BLOCK = 256
 _U = np.uint64
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 _SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
@@ -111,55 +115,62 @@ def signatures(docs: DataFrame, words: int, rows: int, key: str, text: str) -> D
     return map_texts(docs, key, text, f"id {kind}, n_shingles long, same binary, bands array<long>", lambda: work)
 
 
-def _overlaps(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """``pairs`` of keys ``(a, b)`` with the sizes of their sets' intersection and union."""
-    left, right = (sets.select(F.col("id").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
-    both = pairs.join(left, "a").join(right, "b")
-
-    def run(batches):
-        for batch in batches:
-            both, union = [], []
-            for x, y in zip(batch["set_a"], batch["set_b"]):
-                x, y = np.frombuffer(x, dtype=_U), np.frombuffer(y, dtype=_U)
-                if len(x) > len(y):
-                    x, y = y, x
-                both.append(int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum()))
-                union.append(len(x) + len(y) - both[-1])
-            yield batch[["a", "b"]].assign(both=both, of=union)
-
-    kind = pairs.schema["a"].dataType.simpleString()
-    return both.select("a", "b", "set_a", "set_b").mapInPandas(run, f"a {kind}, b {kind}, both long, of long")
+def shared_counts(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
+    """Sizes of the intersections of every two sets, as a matrix."""
+    values = np.concatenate(sets)
+    order = np.argsort(values, kind="stable")
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+    number = np.cumsum(np.diff(values[order], prepend=values[order[:1]]) != 0)
+    common = np.bincount(number)[number] > 1
+    owner, number = owner[common], np.unique(number[common], return_inverse=True)[1]
+    total = np.diag([len(s) for s in sets]).astype(np.float64)
+    for start in range(0, int(number.max(initial=-1)) + 1, columns):
+        at = slice(*np.searchsorted(number, [start, start + columns]))
+        held = np.zeros((len(sets), columns), dtype=np.float32)
+        held[owner[at], number[at] - start] = 1
+        total += held @ held.T
+    np.fill_diagonal(total, [len(s) for s in sets])
+    return total
+
+
+def smallest_reachable(linked: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it reaches."""
+    first = np.arange(len(linked))
+    while True:
+        lower = np.minimum(first, np.where(linked, first, len(linked)).min(axis=1))
+        if (lower == first).all():
+            return first
+        first = lower[lower]
 
 
 def near_links(docs: DataFrame, unique: DataFrame, words: int, percent: int, key: str, text: str) -> DataFrame:
     """Links ``(a, b)`` between different sets, enough to join all that are linked.  ``unique``
     has one row ``(id, bands)`` a set."""
     spread = unique.select("id", F.explode("bands").alias("band"))
-    centres = spread.groupBy("band").agg(F.min("id").alias("centre"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
-    members = cut_lineage(spread.join(centres, "band"), "buckets")
-    first = members.filter("id != centre").select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
-    wanted = members.select("id").distinct()
+    first = spread.groupBy("band").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    near = cut_lineage(spread.join(first, "band").filter("id != first").select("id", "first").distinct(), "candidates")
+    families = cut_lineage(connected_components(near, "id", "first").withColumnRenamed("vertex", "id"), "families")
+    kind = unique.schema["id"].dataType.simpleString()
 
     def work(keys: list, texts: list) -> dict:
         return {"id": keys, "shingles": [s.tobytes() for s in shingle_sets(texts, words)]}
 
-    texts = rows_with(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), wanted, "id")
-    kind = unique.schema["id"].dataType.simpleString()
-    sets = cut_lineage(map_texts(texts, "id", "text", f"id {kind}, shingles binary", lambda: work), "sets")
-    judged = cut_lineage(_overlaps(first, sets), "centred")
-    alike = F.col("both") * 100 >= F.col("of") * percent
-
-    # Of the texts unlike their centre, those about as far from it as another may be linked to that.
-    share = F.col("both") / F.col("of")
-    placed = members.join(judged.select(F.col("a").alias("id"), F.col("b").alias("centre"), share.alias("near"), alike.alias("linked")), ["id", "centre"])
-    far, other = placed.filter(~F.col("linked")).alias("x"), placed.alias("y")
-    close = F.abs(F.col("x.near") - F.col("y.near")) <= 1 - percent / 100 + 1e-9
-    rest = (
-        far.join(other, (F.col("x.band") == F.col("y.band")) & close & (F.col("y.linked") | (F.col("x.id") < F.col("y.id"))))
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
-        .distinct()
-    )
-    return judged.filter(alike).select("a", "b").unionByName(_overlaps(rest, sets).filter(alike).select("a", "b"))
+    texts = rows_with(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), families, "id")
+    sets = map_texts(texts, "id", "text", f"id {kind}, shingles binary", lambda: work)
+    met = facing_blocks(sets.join(families, "id"), "component", BLOCK)
+
+    def run(batches):
+        for batch in batches:
+            for ids, raw in zip(batch["ids"], batch["raw"]):
+                order = np.argsort(ids)
+                ids, sets = np.asarray(ids)[order], [np.frombuffer(raw[i], dtype=_U) for i in order]
+                both = shared_counts(sets)
+                size = both.diagonal()
+                to = smallest_reachable(both * 100 >= (size[:, None] + size - both) * percent)
+                moved = to != np.arange(len(to))
+                yield pd.DataFrame({"a": ids[moved], "b": ids[to[moved]]})
+
+    return met.select(F.col("m.id").alias("ids"), F.col("m.shingles").alias("raw")).mapInPandas(run, f"a {kind}, b {kind}")
 
 
 def near_duplicates(

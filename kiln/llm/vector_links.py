@@ -12,9 +12,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kiln.llm.blocks import facing_blocks
 from kiln.operators.graph import connected_components
 from kiln.session import cut_lineage, spread
 
@@ -62,8 +64,6 @@ def _closest(groups: DataFrame, lists: int, kind: str) -> DataFrame:
     """Each member's nearest ones within its group: ``(id, other, near)``."""
 
     def run(batches):
-        import pandas as pd
-
         for batch in batches:
             out = []
             for ids, raw in zip(batch["ids"], batch["raw"]):
@@ -119,8 +119,6 @@ def missing_share(rows: DataFrame, component: DataFrame, least: float, sample: i
     by_size = {size: (part["id"].to_numpy(), _unit(part["raw"].tolist())) for size, part in queries.groupby(queries["raw"].str.len())}
 
     def run(batches):
-        import pandas as pd
-
         for batch in batches:
             for size, part in batch.groupby(batch["raw"].str.len()):
                 if size in by_size:
@@ -137,27 +135,20 @@ def missing_share(rows: DataFrame, component: DataFrame, least: float, sample: i
 
 def count_links(members: DataFrame, least: float, side: int = 512) -> DataFrame:
     """Links of every member ``(component, id, raw, copies)`` of a group with all its others,
-    as sums over pairs of blocks; copies count each."""
-    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / side).cast("int").alias("blocks"))
-    placed = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
-    facing = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("facing")
-    asks = placed.select("component", F.col("own").alias("i"), facing, "id", "raw", "copies", F.lit(True).alias("asks")).withColumnRenamed("facing", "j")
-    answers = placed.select("component", facing, F.col("own").alias("j"), "id", "raw", "copies", F.lit(False).alias("asks")).withColumnRenamed("facing", "i")
-    groups = asks.unionByName(answers).groupBy("component", "i", "j").agg(F.collect_list(F.struct("id", "raw", "copies", "asks")).alias("m"))
+    as sums over meetings of blocks; copies count each."""
     kind = members.schema["id"].dataType.simpleString()
 
     def run(batches):
-        import pandas as pd
-
         for batch in batches:
-            for ids, raw, copies, asks in zip(*(batch[c] for c in ("id", "raw", "copies", "asks"))):
-                ids, copies, asks = np.asarray(ids), np.asarray(copies), np.asarray(asks, dtype=bool)
-                if asks.any() and not asks.all():
-                    rows = _unit(raw)
-                    linked = (rows[asks] @ rows[~asks].T >= least) & (ids[asks][:, None] != ids[~asks])
-                    yield pd.DataFrame({"id": ids[asks], "n_links": linked @ copies[~asks]})
-
-    parts = groups.select(*[F.col(f"m.{c}").alias(c) for c in ("id", "raw", "copies", "asks")]).mapInPandas(run, f"id {kind}, n_links long")
+            for i, j, ids, raw, copies, own in zip(*(batch[c] for c in ("i", "j", "id", "raw", "copies", "own"))):
+                ids, copies, own = np.asarray(ids), np.asarray(copies), np.asarray(own)
+                rows = _unit(raw)
+                # Two blocks compare across; a block that meets itself compares within.
+                linked = (rows @ rows.T >= least) & ((own[:, None] != own) | (i == j)) & ~np.eye(len(ids), dtype=bool)
+                yield pd.DataFrame({"id": ids, "n_links": linked @ copies})
+
+    met = facing_blocks(members, "component", side)
+    parts = met.select("i", "j", *[F.col(f"m.{c}").alias(c) for c in ("id", "raw", "copies", "own")]).mapInPandas(run, f"id {kind}, n_links long")
     return parts.groupBy("id").agg(F.sum("n_links").alias("n_links"))
 
 
