@@ -7,8 +7,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kiln.session import cut_lineage
+
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -18,7 +20,7 @@ def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def plain_number(text: Column) -> Column:
     """Text read as a plain decimal number (surrounding white space ignored), else NULL."""
-    t = F.trim(text)
+    t = F.regexp_replace(text, r"^[\s\u00A0]+|[\s\u00A0]+$", "")
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
@@ -57,15 +59,14 @@ def with_row_id(df: DataFrame, col: str = "row_id") -> DataFrame:
 def dense_position(df: DataFrame, order: Sequence[Column], col: str = "row_pos") -> DataFrame:
     """1-based position of every row in a total ``order``, gap-free, without one global task.
 
-    Rows are range-partitioned by the order and numbered inside each partition; a
-    per-partition count then gives each partition's offset.  Only one small row per
-    partition reaches the aggregation, so the work stays spread over the cluster.
+    Rows are range-partitioned by the order, numbered inside each partition and written;
+    a count per partition of the written table gives each one's offset.  Counts and numbers
+    thus come from the same partitions, even if a task runs again.
     """
     ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
     # monotonically_increasing_id is (partition index << 33) + row number in the partition.
-    numbered = ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_local", F.monotonically_increasing_id() - F.col("_pid").cast("bigint") * (1 << 33) + 1
-    )
+    written = cut_lineage(ordered.withColumn("_at", F.monotonically_increasing_id()), "positions")
+    numbered = written.withColumn("_pid", F.shiftright("_at", 33)).withColumn("_local", F.col("_at") % (1 << 33) + 1).drop("_at")
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",

@@ -42,14 +42,18 @@ def split_label(key: Column, test_share: float = 0.25, seed: int = SEED) -> Colu
     return F.when(seeded_hash(key, seed) < F.lit(int(test_share * 2**32)), F.lit("test")).otherwise(F.lit("train"))
 
 
-def balanced_sample(df: DataFrame, key: str, label: str, n: int, classes: Sequence[int], seed: int = SEED) -> DataFrame:
+def balanced_sample(df: DataFrame, key: str, label: str, n: int | None, classes: Sequence[int], seed: int = SEED) -> DataFrame:
     """``n // len(classes)`` rows per class with the smallest seeded hash (ties to the key).
+    Without ``n``, each class has as many rows as the rarest one.
 
     The per-class limit is applied per partition before the shuffle, so a large
     class never travels whole to one task.
     """
-    per = n // len(classes)
     data = df.filter(F.col(label).isin(*classes)).withColumn("_h", seeded_hash(F.col(key), seed))
+    if n is None:
+        sizes = dict(data.groupBy(label).count().collect())
+        n = min(sizes.get(c, 0) for c in classes) * len(classes)
+    per = n // len(classes)
     w = Window.partitionBy(label).orderBy("_h", key)
     return data.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= per).drop("_r", "_h")
 

@@ -79,6 +79,26 @@ def payload_text(value: Column) -> Column:
     return F.make_valid_utf8(value.cast("string"))
 
 
+#: ISO-8601 date, or date and time with optional zone; the basic form has no separators.
+ISO_TIME = r"^\d{4}-\d\d-\d\d([T ]\d\d:\d\d(:\d\d([.,]\d+)?)?(Z|[+-]\d\d(:?\d\d)?)?)?$"
+ISO_BASIC = r"^(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)?"
+
+
+def iso_time(text: Column) -> Column:
+    """Time of an ISO-8601 text, else NULL; other texts that a cast would take are refused."""
+    seconds = F.when(text.rlike(r"^\d{8}T\d{6}"), "$1-$2-$3T$4:$5:$6").otherwise("$1-$2-$3T$4:$5")
+    extended = F.regexp_replace(text, F.lit(ISO_BASIC), seconds)
+    full = F.translate(extended, ",", ".")
+    # The cast wants seconds, and minutes in the zone.
+    for part, whole in (
+        (r"([T ]\d\d:\d\d)(?=$|Z|[+-])", "$1:00"),
+        (r"([T ]\S*[+-]\d\d)$", "$1:00"),
+        (r"([T ]\S*[+-]\d\d)(\d\d)$", "$1:$2"),
+    ):
+        full = F.regexp_replace(full, part, whole)
+    return F.when(extended.rlike(ISO_TIME), full.try_cast("timestamp"))
+
+
 def _event_time(v: Column, ts_type: Column) -> Column:
     as_number = J.get(v, "timestamp", "decimal(38,9)")
     scaled = F.when(
@@ -87,7 +107,7 @@ def _event_time(v: Column, ts_type: Column) -> Column:
     micros = F.round(scaled, 0).try_cast("bigint")
     micros = F.when(micros.between(_MIN_MICROS, _MAX_MICROS), micros)
     from_number = F.timestamp_micros(micros)
-    from_text = J.get(v, "timestamp", "string").try_cast("timestamp")
+    from_text = iso_time(J.get(v, "timestamp", "string"))
     return F.when(J.is_number(ts_type), from_number).when(J.is_string(ts_type), from_text)
 
 
