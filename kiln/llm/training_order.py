@@ -22,6 +22,8 @@ from kiln.llm.tokens import encoder
 
 #: ``monotonically_increasing_id`` keeps the partition above this bit.
 _ROW_BITS = 33
+#: Spark's setting that removes shuffle files once a query has ended.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -94,6 +96,17 @@ def slot_of(size: int, seed: int) -> Column:
     return F.pandas_udf(lambda numbers: pd.Series(permute(numbers.to_numpy(), size, seed)), "long")("number")
 
 
+def _write_span(slotted: DataFrame, first: int, wide: int, path: str) -> None:
+    """Write shards ``first`` to ``first + wide - 1``, unless that was done before."""
+    if _done(slotted.sparkSession, path):
+        return
+    span = slotted.filter((F.col("shard") >= first) & (F.col("shard") < first + wide))
+    # The text writer puts the bytes down as they are; the line end is the closing 0.
+    lined = span.select("shard", "slot", F.col("ids").cast("string").alias("value"))
+    dealt = lined.repartitionByRange(wide, "shard").sortWithinPartitions("shard", "slot").select("shard", "value")
+    dealt.write.mode("overwrite").partitionBy("shard").option("lineSep", "\0\0").text(path)
+
+
 def materialise(
     docs: DataFrame, ranks: dict[bytes, int], out: str, seed: int, form: ShardFormat = ShardFormat(), spans: int = 4,
     end: int = 0, key: str = "doc_id", text: str = "text",
@@ -114,20 +127,18 @@ def materialise(
     sizes = rows.groupBy("part").count()
     before = sizes.select("part", (F.sum("count").over(Window.orderBy("part")) - F.col("count")).alias("before"))
     size = rows.count()
-    numbered = rows.join(before, "part").withColumn("number", F.col("before") + F.col("row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
+    numbered = rows.join(F.broadcast(before), "part").withColumn("number", F.col("before") + F.col("row").bitwiseAND(F.lit((1 << _ROW_BITS) - 1)))
     slotted = numbered.withColumn("slot", slot_of(size, seed)).withColumn("shard", F.floor(F.col("slot") / form.per_shard))
 
     shards = -(-size // form.per_shard)
     wide = max(1, -(-shards // spans))
-    for first in range(0, shards, wide):
-        path = f"{out}/shards/from={first}"
-        if not _done(spark, path):
-            span = slotted.filter((F.col("shard") >= first) & (F.col("shard") < first + wide))
-            lined = span.select("shard", "slot", F.col("ids").cast("string").alias("value"))
-            # The text writer puts the bytes down as they are; the line end is the closing 0.
-            lined.repartitionByRange(wide, "shard").sortWithinPartitions("shard", "slot").select("shard", "value").write.mode(
-                "overwrite"
-            ).partitionBy("shard").option("lineSep", "\0\0").text(path)
+    cleaned = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        for first in range(0, shards, wide):
+            _write_span(slotted, first, wide, f"{out}/shards/from={first}")
+    finally:
+        spark.conf.set(_CLEANUP, cleaned)
     place = (F.col("slot") % form.per_shard * form.stride).alias("byte_offset")
     return slotted.select("number", "slot", "shard", place, "first_id", "start", "n_tokens", "ids_crc32")
 
