@@ -3,8 +3,8 @@
 Timestamps in the tables are UTC, and text timestamps without an offset are read
 as UTC, so every job runs with a UTC session time zone.  Iterative jobs cut their
 lineage by writing to the cluster's checkpoint folder (``spark.checkpoint.dir``);
-that folder must be shared storage on a cluster, so it is read from the session
-and never invented here.
+that folder must be shared storage on a cluster, so it is read from the session.
+Only a local session that names none gets a temporary folder.
 """
 
 from __future__ import annotations
