@@ -7,6 +7,7 @@ import json
 from collections.abc import Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -129,23 +130,27 @@ def accept_within_ttl(df: DataFrame, key: str, ts: Column, tie: Sequence[Column]
     """Mark records accepted when no earlier accepted record of the same key lies less
     than ``ttl_seconds`` before; repeats do not extend the period.
 
-    Each key's records are folded in time order inside one task; the fold keeps
-    only the last accepted time.
+    Records are sorted by key and time (``ts`` in seconds) and read through in Arrow batches;
+    only the last accepted time is held, so a key may have any number of records.  Records
+    without a time come first and are accepted.
     """
-    entry = F.struct(ts.alias("t"), *[c.alias(f"_o{i}") for i, c in enumerate(tie)], F.col("_rid").alias("_k"))
-    ided = df.withColumn("_rid", F.monotonically_increasing_id())
-    lists = ided.groupBy(key).agg(F.array_sort(F.collect_list(entry)).alias("_l"))
-    zero = F.struct(
-        F.lit(None).cast("double").alias("last"), F.array().cast("array<struct<_k:bigint,_ok:boolean>>").alias("out")
-    )
-
-    def step(acc: Column, x: Column) -> Column:
-        t = x["t"]
-        ok = acc["last"].isNull() | (t - acc["last"] >= F.lit(float(ttl_seconds)))
-        return F.struct(
-            F.when(ok, t).otherwise(acc["last"]).alias("last"),
-            F.array_append(acc["out"], F.struct(x["_k"].alias("_k"), ok.alias("_ok"))).alias("out"),
-        )
-
-    marks = lists.select(F.inline(F.aggregate("_l", zero, step)["out"])).withColumnRenamed("_ok", "accepted")
-    return ided.join(marks, ided["_rid"] == marks["_k"]).drop("_rid", "_k")
+    order = [f"_o{i}" for i in range(len(tie))]
+    rows = df.select("*", ts.cast("double").alias("_t"), *[c.alias(o) for c, o in zip(tie, order)])
+    rows = rows.repartition(F.col(key)).sortWithinPartitions(key, "_t", *order).drop(*order)
+    schema = T.StructType([*df.schema.fields, T.StructField("accepted", T.BooleanType())])
+
+    def fold(batches):
+        current, last = object(), None
+        for batch in batches:
+            accepted = []
+            for k, t in zip(batch.column(key).to_pylist(), batch.column("_t").to_pylist()):
+                if k != current:
+                    current, last = k, None
+                ok = last is None or t - last >= ttl_seconds
+                last = t if ok else last
+                accepted.append(ok)
+            columns = [batch.column(name) for name in df_columns]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(accepted, pa.bool_())], names=[*df_columns, "accepted"])
+
+    df_columns = df.columns
+    return rows.mapInArrow(fold, schema)

@@ -32,8 +32,8 @@ def duplicate_requests_ttl(spark: SparkSession, base: str, ttl_seconds: float =
     started = started.withColumn("fingerprint", R.fingerprint(F.col("tool"), F.col("args")))
     t = F.unix_micros(F.col("ts").try_cast("timestamp")) / F.lit(1_000_000.0)
     tie = [F.col("request_id").isNotNull(), F.col("request_id")]
-    out = R.accept_within_ttl(started, "fingerprint", t, tie, ttl_seconds)
-    return out.select("ts", "request_id", "tool", "fingerprint", "accepted")
+    calls = started.select("ts", "request_id", "tool", "fingerprint")
+    return R.accept_within_ttl(calls, "fingerprint", t, tie, ttl_seconds)
 
 
 REQUEST_METRICS_SQL = """

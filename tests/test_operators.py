@@ -185,6 +185,19 @@ def test_ttl_acceptance_does_not_extend(spark):
     assert {r.rid: r.accepted for r in out.collect()} == {"a": True, "b": False, "c": True, "d": False}
 
 
+def test_ttl_acceptance_of_a_busy_key_matches_a_serial_search(spark):
+    df = spark.range(60_000).selectExpr("if(id % 5 = 0, null, id % 2) AS key", "id AS rid", "cast(xxhash64(id) % 400000 AS double) AS t")
+    got = requests.accept_within_ttl(df, "key", F.col("t"), [F.col("rid")], 3600).toPandas()
+    assert len(got) == 60_000
+    for _, rows in got.groupby("key", dropna=False):
+        last, want = -math.inf, []
+        rows = rows.sort_values(["t", "rid"])
+        for t in rows["t"]:
+            want.append(t - last >= 3600)
+            last = t if want[-1] else last
+        assert want == rows["accepted"].tolist()
+
+
 def test_fingerprint_ignores_argument_order():
     assert requests.fingerprint_text("op", {"b": "2", "a": "1"}) == requests.fingerprint_text("op", {"a": "1", "b": "2"})
     assert len(requests.fingerprint_text("op", {})) == 16
@@ -265,8 +278,28 @@ def test_saturating_fit_reaches_stationary_point(spark):
     out = {r.curve: r for r in fitting.fit_saturating(df, "curve").collect()}
     assert abs(out[1].a - 2.0) < 0.05 and abs(out[1].b - 0.5) < 0.05
     assert out[2].a is None
-    big = fitting._fit_saturating_rounds(df.filter("curve = 1"), "curve", 1.0, 1.0, 200, 1e-4).collect()[0]
-    assert abs(big.a - out[1].a) < 1e-3 and abs(big.b - out[1].b) < 1e-3
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_saturating_fit_has_no_slope_left(spark, data_dir, scale):
+    points = spark.read.parquet(f"{data_dir}/{scale}/curve_points.parquet")
+    found = fitting.fit_saturating(points, "curve_id").toPandas().set_index("curve_id")
+    curves = dict(list(fitting.clean_points(points).toPandas().groupby("curve_id")))
+    assert set(found.index) == set(curves)
+
+    def error_and_slope(x, y, a, b):
+        rest = y - a * x / (b + x)
+        return (rest**2).sum(), math.hypot(2 * (rest * x / (b + x)).sum(), 2 * (rest * a * x / (b + x) ** 2).sum())
+
+    for curve, rows in curves.items():
+        x, y = rows["x"].to_numpy(float), rows["y"].to_numpy(float)
+        if len(x) < 2:
+            assert math.isnan(found.a[curve])
+            continue
+        error, slope = error_and_slope(x, y, found.a[curve], found.b[curve])
+        first_error, first_slope = error_and_slope(x, y, 1.0, 1.0)
+        assert error <= first_error and slope <= 1e-4 * first_slope, curve
+        assert math.isclose(error, found.sse[curve], rel_tol=1e-9, abs_tol=1e-12)
 
 
 def test_grid_search_matches_brute_force(spark):
