@@ -191,3 +191,10 @@ def value_as_of(
         "_ls", F.last("_src", ignorenulls=True).over(w)
     )
     return u.filter("_req = 1").select(key, t, F.col("_ls").alias(source), F.col("_lv").alias(value))
+
+
+def matmul(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Product of two sparse matrices given as ``(i, j, v)`` rows; absent entries are zero."""
+    left = a.select("i", F.col("j").alias("_k"), F.col("v").alias("_a"))
+    right = b.select(F.col("i").alias("_k"), "j", F.col("v").alias("_b"))
+    return left.join(right, "_k").groupBy("i", "j").agg(F.sum(F.col("_a") * F.col("_b")).alias("v"))

@@ -34,9 +34,9 @@ def fit_interaction_rates(spark: SparkSession, base: str) -> DataFrame:
 
 
 def weighted_fit_error(spark: SparkSession, base: str) -> DataFrame:
-    """Error of the fitted one-year-ahead growth model per site and species.
+    """Error of the fitted growth model's trajectory per site and species.
 
-    The model predicts each count from the previous year's counts with the rates of
+    The model runs forward from a site's first counts with the rates of
     ``fit_interaction_rates``; residuals are weighted by ``1 + 2|y - mean| / std``
     (population std of the observed series) so that extremes count more.
     """
