@@ -94,6 +94,24 @@ def pr_curve(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFr
     )
 
 
+def threshold_for_recall(df: DataFrame, label: str, score: str, by: Sequence[str], least: float = 0.95) -> DataFrame:
+    """Per group, the highest distinct score that as a threshold gives a recall above ``least``,
+    with the metrics it gives; NULL in groups without positives."""
+    c = _cumulative(df, label, score, by)
+    able = F.when(F.try_divide("tp", "P") > least, F.struct(F.col(score).alias("threshold"), "tp", "fp", "P", "N"))
+    cut = c.groupBy(*by).agg(F.max(able).alias("_cut")).select(*by, "_cut.*")
+    rate = lambda num, den: F.when(den > 0, num / den).when(den == 0, F.lit(0.0))
+    precision, recall = rate(F.col("tp"), F.col("tp") + F.col("fp")), rate(F.col("tp"), F.col("P"))
+    return cut.select(
+        *by,
+        F.col("threshold").cast("double").alias("threshold"),
+        rate(F.col("tp") + F.col("N") - F.col("fp"), F.col("P") + F.col("N")).alias("accuracy"),
+        precision.alias("precision"),
+        recall.alias("recall"),
+        rate(2 * precision * recall, precision + recall).alias("f1"),
+    )
+
+
 def logistic_score(x: Column, centre: float, digits: int = 2) -> Column:
     """``round(sigmoid(ln(x) - centre), digits)``; 0 when ``x < 1``."""
     return F.when(x < 1, F.lit(0.0)).otherwise(F.round(F.lit(1.0) / (1 + F.exp(-(F.log(x) - centre))), digits))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln import session
-from kiln.operators import graph
+from kiln.operators import graph, joins
 
 HUB = 1
 
@@ -37,6 +37,17 @@ def negative_cycle_check(spark: SparkSession, base: str) -> DataFrame:
     return dist.agg(F.coalesce(F.max(F.col("unbounded").cast("int")), F.lit(0)).cast("boolean").alias("has_negative_cycle"))
 
 
+def matrix_product(spark: SparkSession, base: str) -> DataFrame:
+    """The directed weight matrix times itself: summed weight products over all walks of two edges."""
+    weights = edges(spark, base).filter("weight is not null").groupBy(F.col("src").alias("i"), F.col("dst").alias("j")).agg(F.sum("weight").alias("v"))
+    return joins.matmul(weights, weights).filter("v != 0").select("i", "j", F.col("v").alias("value"))
+
+
+MATRIX_PRODUCT_SQL = """
+WITH w AS (SELECT src AS i, dst AS j, CAST(sum(weight) AS BIGINT) AS v FROM graph_edges WHERE weight IS NOT NULL GROUP BY 1, 2)
+SELECT a.i, b.j, CAST(sum(a.v * b.v) AS BIGINT) AS value FROM w a JOIN w b ON a.j = b.i GROUP BY 1, 2 HAVING sum(a.v * b.v) <> 0
+"""
+
 GRAPH_ADJACENCY_SQL = """
 WITH p AS (SELECT DISTINCT least(src, dst) AS lo, greatest(src, dst) AS hi FROM graph_edges WHERE src <> dst),
 d AS (SELECT lo AS u, hi AS v FROM p UNION ALL SELECT hi, lo FROM p),

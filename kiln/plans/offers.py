@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kiln import session
-from kiln.operators import clean, ranking
+from kiln.operators import clean, ranking, windows
 
 # Criterion directions in priority order: larger loan and tenure are better,
 # the rest better smaller.
@@ -46,6 +46,21 @@ def sort_offers_by_rate(spark: SparkSession, base: str) -> DataFrame:
     return clean.dense_position(df, order, "position")
 
 
+def best_rate_history(spark: SparkSession, base: str) -> DataFrame:
+    """Per market, the lowest rate offered so far at every listing, and which listings set it."""
+    listed = offers(spark, base).select("offer_id", "market", "listed_at", "interest_rate")
+    found = windows.running_low(listed, "market", ["listed_at", "offer_id"], "interest_rate")
+    return found.select("offer_id", "market", "step", F.col("best").alias("best_rate"), "improved")
+
+
+BEST_RATE_HISTORY_SQL = """
+WITH r AS (SELECT *, CASE WHEN NOT isnan(interest_rate) THEN interest_rate END AS rate FROM loan_offers),
+b AS (SELECT offer_id, market, rate, row_number() OVER w AS step, min(rate) OVER w AS best_rate,
+             min(rate) OVER (PARTITION BY market ORDER BY listed_at, offer_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before
+      FROM r WINDOW w AS (PARTITION BY market ORDER BY listed_at, offer_id ROWS UNBOUNDED PRECEDING))
+SELECT offer_id, market, step, best_rate, rate IS NOT NULL AND (before IS NULL OR rate < before) AS improved FROM b
+"""
+
 NORMALIZE_OFFER_CRITERIA_SQL = """
 SELECT offer_id, market,
 """ + ",\n".join(
