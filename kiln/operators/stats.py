@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 
 def value_counts(df: DataFrame, col: str, count: str = "count", share: str = "share") -> DataFrame:
@@ -163,3 +164,21 @@ def reduce_values(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
         F.product(x.cast("double")).alias(f"{col}_product"),
         F.max(x).alias(f"{col}_max"),
     )
+
+
+def filled_cells(df: DataFrame) -> DataFrame:
+    """Per column: ``rows``, non-null cells, different non-null values, and the sum of numbers
+    (NULL for other types), all from one aggregation."""
+    numbers = {f.name for f in df.schema if isinstance(f.dataType, NumericType)}
+    cells = [F.col(f"`{c}`") for c in df.columns]
+    figures = [
+        F.struct(
+            F.lit(name).alias("column"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count(cell).alias("filled"),
+            F.count_distinct(cell).alias("distinct_values"),
+            (F.sum(cell).cast("double") if name in numbers else F.lit(None).cast("double")).alias("total"),
+        )
+        for name, cell in zip(df.columns, cells)
+    ]
+    return df.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))

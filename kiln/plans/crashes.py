@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,37 +62,21 @@ def crash_density_grid(spark: SparkSession, base: str) -> DataFrame:
 
 
 def crash_dashboard(spark: SparkSession, base: str) -> DataFrame:
-    """Every chart table of the dashboard in one long table: ``chart, label, value``.
-
-    The crash file is scanned once per chart; each chart is a small aggregate, so
-    the tables are unioned into one result rather than collected one by one.
-    """
+    """Every chart table of the dashboard in one long table: ``chart, label, measure, value``,
+    each chart with all figures that its table has."""
     charts = {
-        "weekday": crashes_by_weekday(spark, base).select(
-            F.col("crash_day_of_week").cast("string").alias("label"), F.col("crashes").cast("double").alias("value")
-        ),
-        "hour": crash_hour_histogram(spark, base).select(
-            F.col("crash_hour").cast("string").alias("label"), F.col("crashes").cast("double").alias("value")
-        ),
-        "weather": weather_shares(spark, base).select(
-            F.col("weather_condition").alias("label"), F.col("share").alias("value")
-        ),
-        "speed_median_injuries": injury_box_by_speed(spark, base).select(
-            F.col("posted_speed_limit").cast("string").alias("label"), F.col("median").alias("value")
-        ),
-        "injury_correlation": injury_correlations(spark, base).select(
-            F.concat_ws("~", "col_a", "col_b").alias("label"), F.col("corr").alias("value")
-        ),
-        "density": crash_density_grid(spark, base).select(
-            F.concat_ws(",", "lat_cell", "lon_cell", "lighting_condition").alias("label"),
-            F.col("crashes").cast("double").alias("value"),
-        ),
+        "weekday": (crashes_by_weekday(spark, base), ["crash_day_of_week"]),
+        "hour": (crash_hour_histogram(spark, base), ["crash_hour"]),
+        "weather": (weather_shares(spark, base), ["weather_condition"]),
+        "injuries_by_speed": (injury_box_by_speed(spark, base), ["posted_speed_limit"]),
+        "injury_correlation": (injury_correlations(spark, base), ["col_a", "col_b"]),
+        "density": (crash_density_grid(spark, base), ["lat_cell", "lon_cell", "lighting_condition"]),
     }
-    out = None
-    for name, df in charts.items():
-        part = df.select(F.lit(name).alias("chart"), "label", "value")
-        out = part if out is None else out.unionByName(part)
-    return out
+    parts = []
+    for name, (table, labels) in charts.items():
+        figures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in table.columns if c not in labels]
+        parts.append(table.select(F.lit(name).alias("chart"), F.concat_ws("~", *labels).alias("label"), F.inline(F.array(*figures))))
+    return reduce(DataFrame.unionByName, parts)
 
 
 CRASHES_BY_WEEKDAY_SQL = """

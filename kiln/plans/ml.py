@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kiln import session
-from kiln.operators import joins
+from kiln.operators import joins, metrics
 from kiln.operators import ml as M
 
 WIDTH = 64
@@ -164,34 +164,41 @@ def kmeans_clusters(spark: SparkSession, base: str, k: int = 10, iters: int = 10
 
 
 def model_evaluation(spark: SparkSession, base: str) -> DataFrame:
-    """Tree and forest on the split, scored on test rows: accuracy and macro precision,
-    recall and F1 per model, as ``model, metric, value`` rows."""
+    """Tree and forest on the split, scored on test rows, as ``model, metric, label, at, value``.
+
+    accuracy and macro precision, recall and F1 stand alone.  Each label against the rest has
+    its auc, its precision and recall at every score (``at``), and the threshold tuned for a
+    recall above 95 per cent.
+    """
     train = _labelled(spark, base, "train").persist()
     test = _labelled(spark, base, "test")
-    scored = (
-        M.fit_tree(train, "label").transform(test).select("label", "prediction", F.lit("tree").alias("model"))
-        .unionByName(M.fit_forest(train, "label", 100).transform(test).select("label", "prediction", F.lit("forest").alias("model")))
-    )
-    per_class = scored.groupBy("model", F.col("label").alias("c")).agg(F.count(F.lit(1)).alias("support"))
-    pred_counts = scored.groupBy("model", F.col("prediction").alias("c")).agg(F.count(F.lit(1)).alias("predicted"))
-    hits = scored.filter(F.col("label") == F.col("prediction")).groupBy("model", F.col("label").alias("c")).agg(
-        F.count(F.lit(1)).alias("tp")
-    )
-    cls = per_class.join(pred_counts, ["model", "c"], "full_outer").join(hits, ["model", "c"], "left").fillna(0)
-    cls = cls.withColumn("p", F.when(F.col("predicted") > 0, F.col("tp") / F.col("predicted")).otherwise(0.0)).withColumn(
-        "r", F.when(F.col("support") > 0, F.col("tp") / F.col("support")).otherwise(0.0)
-    ).withColumn("f", F.when(F.col("p") + F.col("r") > 0, 2 * F.col("p") * F.col("r") / (F.col("p") + F.col("r"))).otherwise(0.0))
-    macro = cls.groupBy("model").agg(
-        F.avg("p").alias("macro_precision"), F.avg("r").alias("macro_recall"), F.avg("f").alias("macro_f1")
-    )
-    accuracy = scored.groupBy("model").agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"))
-    wide = accuracy.join(macro, "model")
-    return wide.select(
-        "model",
-        F.explode(
-            F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in ("accuracy", "macro_precision", "macro_recall", "macro_f1")])
-        ).alias("m"),
-    ).select("model", "m.metric", "m.value")
+    models = {"tree": M.fit_tree(train, "label"), "forest": M.fit_forest(train, "label", 100)}
+    parts = [
+        model.transform(test).select(F.lit(name).alias("model"), "label", "prediction", M.prediction_array().alias("scores"))
+        for name, model in models.items()
+    ]
+    scored = session.cut_lineage(parts[0].unionByName(parts[1]), "scored")
+    rest = scored.select("model", F.col("label").alias("actual"), "prediction", F.posexplode("scores").alias("label", "score")).select(
+        "model", "label", "score", (F.col("actual") == F.col("label")).cast("int").alias("y"), (F.col("prediction") == F.col("label")).cast("int").alias("pred")
+    )
+    each = ["model", "label"]
+    # Labels that neither occur in the test rows nor are predicted have no say in the means.
+    seen = rest.groupBy(*each).agg(F.max(F.greatest("y", "pred")).alias("seen")).filter("seen = 1").drop("seen")
+    per_label = metrics.classification_metrics(rest, "y", "pred", each).join(seen, each)
+    single = scored.groupBy("model").agg(F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy")).join(
+        per_label.groupBy("model").agg(*[F.avg(m).alias(f"macro_{m}") for m in ("precision", "recall", "f1")]), "model"
+    )
+
+    def long(df: DataFrame, names: list[str], label: str = "label", at: str = "double(null)") -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).alias("value")) for n in names])
+        return df.select("model", F.expr(label).cast("int").alias("label"), F.expr(at).alias("at"), F.inline(pairs)).select("model", "metric", "label", "at", "value")
+
+    return (
+        long(single, ["accuracy", "macro_precision", "macro_recall", "macro_f1"], "int(null)")
+        .unionByName(long(metrics.roc_auc(rest, "y", "score", each), ["auc"]))
+        .unionByName(long(metrics.pr_curve(rest, "y", "score", each), ["precision", "recall"], at="threshold"))
+        .unionByName(long(metrics.threshold_for_recall(rest, "y", "score", each), ["threshold"]))
+    )
 
 
 def decision_grid(spark: SparkSession, base: str, step: float = 0.05, border: float = 0.5) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kiln import session
 from kiln.operators import joins, population
+from kiln.operators.clean import threshold_class
 
 # Census age-band columns, youngest first.
 AGE_BANDS = [
@@ -14,6 +15,8 @@ AGE_BANDS = [
     "a50_54", "a55_59", "a60_64", "a65_69", "a70_74", "a75_79", "a80_84", "a85_89", "a90_94", "a95_99",
     "a100_plus",
 ]
+# Lower edges of the colour classes of the emissions map, in megatonnes.
+CO2_EDGES = (0, 10, 50, 100, 500, 1000)
 IDS = ["country_code", "country_name", "sex", "year"]
 
 
@@ -60,6 +63,14 @@ def emission_lookup(spark: SparkSession, base: str, year: int = 2020) -> DataFra
     return out.select("country_code", "country_name", "co2", "matched")
 
 
+def emissions_on_map(countries: DataFrame, emissions: DataFrame, year: int = 2023) -> DataFrame:
+    """``countries`` (by ``name``) with their latest reported CO2 of a year, 0 where there is none,
+    and its colour class."""
+    values = emissions.filter((F.col("year") == year) & ~F.isnan("co2") & F.col("co2").isNotNull())
+    found = joins.enrich(countries, values, "name", "country", "co2", ["reported_at", "co2"], default=0.0)
+    return found.withColumn("value_class", threshold_class(F.col("co2"), CO2_EDGES))
+
+
 _LONG_CTE = (
     "WITH long AS (SELECT country_code, country_name, sex, year, CAST(idx AS INTEGER) AS age_idx, "
     "CASE WHEN regexp_full_match(trim(cell), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)') THEN CAST(trim(cell) AS DOUBLE) END AS pop "

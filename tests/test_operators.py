@@ -11,7 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kiln.operators import clean, events, fitting, graph, joins, ranking, requests, selection, text
+from kiln.plans import crashes
+from kiln.plans import ml as ml_plans
 from kiln.sources import topic
+from tests.conftest import sf
 
 
 def raw_rows(spark, payloads):
@@ -358,3 +361,26 @@ def test_logistic_training_shares_one_scan(spark):
         (ml.seeded_hash(F.concat_ws(":", F.col("id").cast("string"), F.lit("3"))) < int(0.2 * 2**32)).alias("m")
     )
     assert [r.m for r in hashed.orderBy(F.monotonically_increasing_id()).collect()] == list(mask)
+
+
+def test_dashboard_holds_every_chart_figure(spark, data_dir):
+    folder = sf(data_dir, "sf0.001")
+    got = {(r.chart, r.label, r.measure): r.value for r in crashes.crash_dashboard(spark, folder).collect()}
+    for r in crashes.crashes_by_weekday(spark, folder).collect():
+        assert (got["weekday", str(r.crash_day_of_week), "crashes"], got["weekday", str(r.crash_day_of_week), "share"]) == (r.crashes, r.share)
+    for r in crashes.injury_box_by_speed(spark, folder).collect():
+        at = str(r.posted_speed_limit)
+        assert [got["injuries_by_speed", at, m] for m in ("q1", "median", "q3", "outliers")] == [r.q1, r.median, r.q3, r.outliers]
+
+
+def test_model_evaluation_figures_agree(spark, data_dir):
+    rows = ml_plans.model_evaluation(spark, sf(data_dir, "sf0.01")).collect()
+    for model in ("tree", "forest"):
+        own = [r for r in rows if r.model == model]
+        single = {r.metric: r.value for r in own if r.label is None}
+        assert set(single) == {"accuracy", "macro_precision", "macro_recall", "macro_f1"} and all(0 <= v <= 1 for v in single.values())
+        recall = {(r.label, r["at"]): r.value for r in own if r.metric == "recall"}
+        for r in own:
+            if r.metric == "threshold" and r.value is not None:
+                assert recall[r.label, r.value] > 0.95
+                assert all(v <= 0.95 for (label, at), v in recall.items() if label == r.label and at > r.value)

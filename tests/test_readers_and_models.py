@@ -40,6 +40,27 @@ def test_corpus_has_one_row_a_file(spark, tmp_path):
     assert found == {"x.txt": "one\n\ntwo\n", "y.txt": "three"}
 
 
+def test_geojson_keeps_geometry_and_properties(spark, tmp_path):
+    # Countries and shapes made up for the test.
+    shape = {"type": "Polygon", "coordinates": [[[0, 0.5], [1, 0], [1, 1], [0, 0.5]]]}
+    rows = [(1, 'Nor "th"', json.dumps(shape)), (2, None, None), (3, "south; é", json.dumps(shape))]
+    table = spark.createDataFrame(rows, "code int, name string, geometry string")
+    for count in (1, 3):
+        path = str(tmp_path / f"map{count}")
+        files.write_geojson(table, path, count)
+        found = files.read_geojson(spark, path, "code int, name string").orderBy("code").collect()
+        assert [(r.code, r.name, r.geometry and json.loads(r.geometry)) for r in found] == [(c, n, g and json.loads(g)) for c, n, g in rows]
+    whole = [json.loads(r.value) for r in spark.read.text(str(tmp_path / "map1")).collect()]
+    assert len(whole) == 1 and whole[0]["type"] == "FeatureCollection" and len(whole[0]["features"]) == 3
+
+
+def test_exact_csv_cells_keep_spaces_quotes_and_breaks(spark, tmp_path):
+    path = tmp_path / "exact.csv"
+    path.write_text('name;sum [$]\n" a; ""b""\nc ";1.5\n"";\n;2\n')
+    found = files.read_csv(spark, str(path), ";", exact=True).collect()
+    assert [tuple(r) for r in found] == [(' a; "b"\nc ', 1.5), ("", None), (None, 2.0)]
+
+
 def test_model_is_loaded_once_a_worker(spark, tmp_path):
     session.prepare(spark)
     log = str(tmp_path / "loads")
