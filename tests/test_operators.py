@@ -10,7 +10,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.operators import clean, events, fitting, graph, joins, ranking, requests, selection, text
+from kiln.operators import clean, events, fitting, graph, joins, ranking, requests, selection, text, windows
 from kiln.plans import crashes
 from kiln.plans import ml as ml_plans
 from kiln.sources import topic
@@ -384,3 +384,23 @@ def test_model_evaluation_figures_agree(spark, data_dir):
             if r.metric == "threshold" and r.value is not None:
                 assert recall[r.label, r.value] > 0.95
                 assert all(v <= 0.95 for (label, at), v in recall.items() if label == r.label and at > r.value)
+
+
+def test_running_low_across_ranges(spark):
+    values = [None if i % 11 == 0 else float("nan") if i % 7 == 0 else 1000.0 - (i * 37 % 997) for i in range(4000)]
+    groups = [None if i % 10 == 9 else "small" if i % 10 == 8 else "large" for i in range(4000)]
+    table = spark.createDataFrame([(i, g, v) for i, (g, v) in enumerate(zip(groups, values))], "id int, g string, v double")
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        got = {r.id: (r.step, r.best, r.improved) for r in windows.running_low(table, "g", ["id"], "v").collect()}
+    finally:
+        spark.conf.set(setting, before)
+    steps, lows = {}, {}
+    for i, (g, v) in enumerate(zip(groups, values)):
+        steps[g] = steps.get(g, 0) + 1
+        better = v is not None and not math.isnan(v) and v < lows.get(g, math.inf)
+        if better:
+            lows[g] = v
+        assert got[i] == (steps[g], lows.get(g), better)
