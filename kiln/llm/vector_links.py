@@ -2,8 +2,9 @@
 
 Each vector starts with the neighbours it meets in buckets of random hyperplanes.  Rounds
 then compare the neighbours of a vector with each other (Dong, Charikar and Li, 2011).  A
-list whose neighbours are all links may lack some, so links are completed among the members
-of each connected group.  An audit compares a fixed number of vectors with all others; more
+list may be full of links and still lack some.  So every comparison also tells which of its
+vectors links join, however many there are, and links are counted among all members of each
+connected group.  An audit compares a fixed number of vectors with all others; more
 hyperplanes and rounds follow while it finds links across groups.
 """
 
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kiln.llm.blocks import facing_blocks
+from kiln.llm.near_dedup import smallest_reachable
 from kiln.operators.graph import connected_components
 from kiln.session import cut_lineage, spread
 
@@ -60,8 +62,9 @@ def _grouped(members: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _closest(groups: DataFrame, lists: int, kind: str) -> DataFrame:
-    """Each member's nearest ones within its group: ``(id, other, near)``."""
+def _compared(groups: DataFrame, lists: int, least: float, kind: str) -> DataFrame:
+    """Each member's nearest ones within its group: ``(id, other, near)``.  Rows without
+    ``near`` join each member to the first one that it reaches by links within the group."""
 
     def run(batches):
         for batch in batches:
@@ -69,12 +72,18 @@ def _closest(groups: DataFrame, lists: int, kind: str) -> DataFrame:
             for ids, raw in zip(batch["ids"], batch["raw"]):
                 if len(ids) < 2:
                     continue
-                rows = _unit(raw)
+                ids, rows = np.asarray(ids), _unit(raw)
                 near = rows @ rows.T
                 np.fill_diagonal(near, -2.0)
                 k = min(lists, len(ids) - 1)
                 best = np.argpartition(-near, k - 1, axis=1)[:, :k]
-                out.append(pd.DataFrame({"id": np.repeat(ids, k), "other": np.asarray(ids)[best.ravel()], "near": np.take_along_axis(near, best, 1).ravel()}))
+                out.append(pd.DataFrame({"id": np.repeat(ids, k), "other": ids[best.ravel()], "near": np.take_along_axis(near, best, 1).ravel()}))
+                linked = near >= least
+                some = np.flatnonzero(linked.any(axis=1))
+                if len(some):
+                    first = smallest_reachable(linked[np.ix_(some, some)])
+                    joined = first != np.arange(len(some))
+                    out.append(pd.DataFrame({"id": ids[some[joined]], "other": ids[some[first[joined]]], "near": None}).astype({"near": "float64"}))
             if out:
                 yield pd.concat(out)
 
@@ -82,9 +91,11 @@ def _closest(groups: DataFrame, lists: int, kind: str) -> DataFrame:
 
 
 def _best(found: DataFrame, lists: int) -> DataFrame:
-    """The nearest ``lists`` neighbours of each vector, as rows."""
-    top = F.slice(F.array_sort(F.collect_set(F.struct((-F.col("near")).alias("far"), "other"))), 1, lists)
-    return found.groupBy("id").agg(top.alias("top")).select("id", F.explode("top").alias("n")).select("id", "n.other", (-F.col("n.far")).alias("near"))
+    """The nearest ``lists`` neighbours of each vector, and all that it is joined to, as rows."""
+    n, joined = F.struct((-F.col("near")).alias("far"), "other"), F.col("near").isNull()
+    top = F.slice(F.array_sort(F.collect_set(F.when(~joined, n))), 1, lists)
+    kept = found.groupBy("id").agg(F.concat(top, F.collect_set(F.when(joined, n))).alias("kept"))
+    return kept.select("id", F.explode("kept").alias("n")).select("id", "n.other", (-F.col("n.far")).alias("near"))
 
 
 def hyperplane_buckets(rows: DataFrame, bits: int, tables: int, seed: int) -> DataFrame:
@@ -102,12 +113,13 @@ def hyperplane_buckets(rows: DataFrame, bits: int, tables: int, seed: int) -> Da
     return rows.mapInPandas(run, f"id {kind}, raw binary, buckets array<long>").select("id", "raw", F.explode("buckets").alias("bucket"))
 
 
-def descend(rows: DataFrame, graph: DataFrame, lists: int) -> DataFrame:
+def descend(rows: DataFrame, graph: DataFrame, lists: int, least: float) -> DataFrame:
     """One round: the vectors that list, or are listed by, the same vector are compared."""
     size = rows.select("id", F.length("raw").alias("size"), "raw")
-    ends = graph.select(F.col("other").alias("hub"), "id").unionByName(graph.select(F.col("id").alias("hub"), F.col("other").alias("id"))).distinct()
+    listed = graph.filter("near is not null")
+    ends = listed.select(F.col("other").alias("hub"), "id").unionByName(listed.select(F.col("id").alias("hub"), F.col("other").alias("id"))).distinct()
     kind = rows.schema["id"].dataType.simpleString()
-    found = _closest(_grouped(ends.join(size, "id").select("hub", "id", "raw"), "hub"), lists, kind)
+    found = _compared(_grouped(ends.join(size, "id").select("hub", "id", "raw"), "hub"), lists, least, kind)
     return _best(graph.unionByName(found), lists)
 
 
@@ -172,10 +184,10 @@ def vector_links(
     graph = spark.createDataFrame([], f"id {kind}, other {kind}, near double")
     for attempt in range(tries):
         buckets = hyperplane_buckets(rows.select("id", "raw"), bits, tables, attempt)
-        graph = cut_lineage(_best(graph.unionByName(_closest(_grouped(buckets, "bucket"), lists, kind)), lists), "neighbours")
+        graph = cut_lineage(_best(graph.unionByName(_compared(_grouped(buckets, "bucket"), lists, least, kind)), lists), "neighbours")
         for _ in range(rounds):
-            graph = cut_lineage(descend(rows, graph, lists), "neighbours")
-        component = cut_lineage(connected_components(graph.filter(F.col("near") >= least), "id", "other"), "groups")
+            graph = cut_lineage(descend(rows, graph, lists, least), "neighbours")
+        component = cut_lineage(connected_components(graph.filter("near is null"), "id", "other"), "groups")
         if missing_share(rows.select("id", "raw"), component, least, audit) <= most_missing:
             break
     else:
