@@ -4,8 +4,8 @@ Each vector starts with the neighbours it meets in buckets of random hyperplanes
 then compare the neighbours of a vector with each other (Dong, Charikar and Li, 2011).  A
 list may be full of links and still lack some.  So every comparison also tells which of its
 vectors links join, however many there are, and links are counted among all members of each
-connected group.  An audit compares a fixed number of vectors with all others; more
-hyperplanes and rounds follow while it finds links across groups.
+connected group.  An audit compares some vectors with all others, more of them in
+larger tables; more hyperplanes and rounds follow while too many have links across groups.
 """
 
 from __future__ import annotations
@@ -124,8 +124,9 @@ def descend(rows: DataFrame, graph: DataFrame, lists: int, least: float) -> Data
 
 
 def missing_share(rows: DataFrame, component: DataFrame, least: float, sample: int) -> float:
-    """Share of links that run between different groups, among all links of ``sample`` vectors
-    chosen by a hash of their id and compared with every vector."""
+    """Share of vectors with a link to another group, among those with links of ``sample``
+    vectors chosen by a hash of their id and compared with every vector.  Each vector counts
+    once, so a large group with most of the links does not hide what small ones lack."""
     queries = rows.orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()
     kind = rows.schema["id"].dataType.simpleString()
     by_size = {size: (part["id"].to_numpy(), _unit(part["raw"].tolist())) for size, part in queries.groupby(queries["raw"].str.len())}
@@ -141,7 +142,8 @@ def missing_share(rows: DataFrame, component: DataFrame, least: float, sample: i
     links = rows.mapInPandas(run, f"a {kind}, b {kind}").filter("a != b")
     ends = [component.select(F.col("vertex").alias(c), F.col("component").alias(f"of_{c}")) for c in "ab"]
     both = links.join(ends[0], "a", "left").join(ends[1], "b", "left")
-    row = both.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.coalesce(F.col("of_a") != F.col("of_b"), F.lit(True))).alias("missing")).first()
+    each = both.groupBy("b").agg(F.max(F.coalesce(F.col("of_a") != F.col("of_b"), F.lit(True))).alias("misses"))
+    row = each.agg(F.count(F.lit(1)).alias("n"), F.count_if("misses").alias("missing")).first()
     return row["missing"] / row["n"] if row["n"] else 0.0
 
 
@@ -173,13 +175,17 @@ def vector_links(
 
     Vectors that are null, zero, or hold null or non-finite parts link with nothing, and so do
     rows without a key.  Vectors of different lengths never link.  Equal vectors are compared
-    once and count each.  Raises ``RecallError`` if the audit misses links after all tries.
+    once and count each.  At least ``audit`` vectors are audited, and four times
+    the square root of the distinct ones.  Raises ``RecallError`` if, after all tries, more than
+    the share ``most_missing`` of those with links lack some.
     """
     spark = vectors.sparkSession
     every = cut_lineage(usable(vectors, key, vector), "vectors")
     same = every.groupBy("raw").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     rows = cut_lineage(same.select(F.col("first").alias("id"), "raw", "copies"), "distinct")
-    bits = max(1, round(math.log2(max(rows.count(), 2) / BLOCK)))
+    n = rows.count()
+    bits = max(1, round(math.log2(max(n, 2) / BLOCK)))
+    sample = max(audit, math.ceil(4 * math.sqrt(n)))
     kind = rows.schema["id"].dataType.simpleString()
     graph = spark.createDataFrame([], f"id {kind}, other {kind}, near double")
     for attempt in range(tries):
@@ -188,7 +194,7 @@ def vector_links(
         for _ in range(rounds):
             graph = cut_lineage(descend(rows, graph, lists, least), "neighbours")
         component = cut_lineage(connected_components(graph.filter("near is null"), "id", "other"), "groups")
-        if missing_share(rows.select("id", "raw"), component, least, audit) <= most_missing:
+        if missing_share(rows.select("id", "raw"), component, least, sample) <= most_missing:
             break
     else:
         raise RecallError(f"links are missing after {tries} tries")
