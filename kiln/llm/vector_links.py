@@ -1,7 +1,8 @@
 """Near-duplicate vectors through a neighbour graph refined by NN-descent.
 
-Each vector starts with the neighbours it meets in buckets of random hyperplanes.  Rounds
-then compare the neighbours of a vector with each other (Dong, Charikar and Li, 2011).  A
+Each vector starts with the neighbours it meets in buckets of random hyperplanes, in as many
+tables as a link needs to be found almost surely.  Rounds then compare the neighbours of a
+vector with each other (Dong, Charikar and Li, 2011) until one joins no further groups.  A
 list may be full of links and still lack some.  So every comparison also tells which of its
 vectors links join, however many there are, and links are counted among all members of each
 connected group.  An audit compares some vectors with all others, more of them in
@@ -22,8 +23,10 @@ from kiln.llm.near_dedup import smallest_reachable
 from kiln.operators.graph import connected_components
 from kiln.session import cut_lineage, spread
 
-#: Vectors compared with each other at once, on average.
-BLOCK = 64
+#: Vectors in a bucket, on average, and the most that are compared with each other at once.
+BUCKET, BLOCK = 256, 1024
+#: Chance that a pair of vectors just near enough to link shares no bucket.
+LOST = 1e-4
 
 
 class RecallError(RuntimeError):
@@ -53,7 +56,7 @@ def usable(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 
 
 def _grouped(members: DataFrame, *keys: str) -> DataFrame:
-    """Members of each group, large groups dealt at random over blocks of about ``BLOCK``."""
+    """Members of each group, large groups dealt at random over blocks of up to about ``BLOCK``."""
     sizes = members.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks")).withColumnsRenamed({k: f"_{k}" for k in keys})
     same = [members[k].eqNullSafe(sizes[f"_{k}"]) for k in keys]
     block = F.pmod(F.xxhash64("id", *keys), "blocks").alias("block")
@@ -107,12 +110,45 @@ def hyperplane_buckets(rows: DataFrame, bits: int, tables: int, seed: int) -> Da
             for size, part in batch.groupby(batch["raw"].str.len()):
                 planes = np.random.default_rng([seed, size]).standard_normal((size // 8, tables * bits))
                 sides = (_unit(part["raw"].tolist()) @ planes > 0).reshape(len(part), tables, bits)
-                codes = sides @ (1 << np.arange(bits, dtype=np.int64)) + (np.arange(tables, dtype=np.int64) << 40) + (np.int64(size) << 46)
+                codes = sides @ (1 << np.arange(bits, dtype=np.int64)) + (np.arange(tables, dtype=np.int64) << 32) + (np.int64(size // 8) << 44)
                 yield part[["id", "raw"]].assign(buckets=list(codes))
 
     return rows.mapInPandas(run, f"id {kind}, raw binary, buckets array<long>").select("id", "raw", F.explode("buckets").alias("bucket"))
 
 
+def tables_for(bits: int, least: float) -> int:
+    """Tables of ``bits`` planes in which a pair at cosine ``least`` shares a bucket but for ``LOST``."""
+    apart = 1 - (1 - math.acos(least) / math.pi) ** bits
+    return math.ceil(math.log(LOST) / math.log(apart)) if apart > 0 else 1
+
+
+def between_groups(buckets: DataFrame, component: DataFrame, most: int = BLOCK) -> DataFrame:
+    """Blocks of the buckets with over ``most`` members, so that every two members of different
+    groups meet.  Blocks of a bucket's largest group do not meet each other: it is joined already."""
+    large = buckets.groupBy("bucket").count().filter(F.col("count") > most).select("bucket")
+    labels = component.select(F.col("vertex").alias("id"), F.col("component").alias("group"))
+    members = cut_lineage(
+        buckets.join(F.broadcast(large), "bucket").join(labels, "id", "left").select("bucket", "id", "raw", F.coalesce("group", "id").alias("group")), "large"
+    )
+    side = most / 2
+    sizes = members.groupBy("bucket", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("bucket").agg(
+        F.max(F.struct("n", "group")).alias("main"), F.ceil((F.sum("n") - F.max("n")) / side).alias("few"), F.ceil(F.max("n") / side).alias("many")
+    )
+    is_main = F.col("group") == F.col("main.group")
+    place = F.xxhash64("id", "bucket")
+    own = F.when(is_main, F.col("few") + F.pmod(place, "many")).otherwise(F.pmod(place, "few"))
+    last = F.when(is_main, F.col("few")).otherwise(F.col("few") + F.col("many")) - 1
+    met = members.join(sizes, "bucket").filter("few > 0").select("bucket", "id", "raw", own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("facing"))
+    return met.groupBy("bucket", F.least("own", "facing").alias("i"), F.greatest("own", "facing").alias("j")).agg(F.collect_list(F.struct("id", "raw")).alias("m"))
+
+
+def joins_groups(graph: DataFrame, component: DataFrame) -> bool:
+    """Whether vectors of different groups are joined in the graph."""
+    ends = [component.select(F.col("vertex").alias(c), F.col("component").alias(f"of_{c}")) for c in ("id", "other")]
+    both = graph.filter("near is null").join(ends[0], "id", "left").join(ends[1], "other", "left")
+    return not both.filter(F.coalesce("of_id", "id") != F.coalesce("of_other", "other")).isEmpty()
+
+
 def descend(rows: DataFrame, graph: DataFrame, lists: int, least: float) -> DataFrame:
     """One round: the vectors that list, or are listed by, the same vector are compared."""
     size = rows.select("id", F.length("raw").alias("size"), "raw")
@@ -168,7 +204,7 @@ def count_links(members: DataFrame, least: float, side: int = 512) -> DataFrame:
 
 def vector_links(
     vectors: DataFrame, least: float = 0.95, key: str = "vec_id", vector: str = "embedding",
-    lists: int = 10, tables: int = 16, rounds: int = 1, audit: int = 500, most_missing: float = 0.005, tries: int = 4,
+    lists: int = 10, audit: int = 500, most_missing: float = 0.005, tries: int = 4,
 ) -> DataFrame:
     """``(key, n_links, component_id, kept)`` per row: how many other vectors have a cosine of at
     least ``least``, and the smallest key reachable by such links.
@@ -184,16 +220,23 @@ def vector_links(
     same = every.groupBy("raw").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("copies"))
     rows = cut_lineage(same.select(F.col("first").alias("id"), "raw", "copies"), "distinct")
     n = rows.count()
-    bits = max(1, round(math.log2(max(n, 2) / BLOCK)))
+    bits = max(0, round(math.log2(max(n, 1) / BUCKET)))
+    tables = tables_for(bits, least)
     sample = max(audit, math.ceil(4 * math.sqrt(n)))
     kind = rows.schema["id"].dataType.simpleString()
     graph = spark.createDataFrame([], f"id {kind}, other {kind}, near double")
+    groups = lambda: cut_lineage(connected_components(graph.filter("near is null"), "id", "other"), "groups")
     for attempt in range(tries):
         buckets = hyperplane_buckets(rows.select("id", "raw"), bits, tables, attempt)
         graph = cut_lineage(_best(graph.unionByName(_compared(_grouped(buckets, "bucket"), lists, least, kind)), lists), "neighbours")
-        for _ in range(rounds):
+        component = groups()
+        found = _compared(between_groups(buckets, component), lists, least, kind)
+        graph = cut_lineage(_best(graph.unionByName(found), lists), "neighbours")
+        settled = False
+        while not settled:
+            component = groups() if joins_groups(graph, component) else component
             graph = cut_lineage(descend(rows, graph, lists, least), "neighbours")
-        component = cut_lineage(connected_components(graph.filter("near is null"), "id", "other"), "groups")
+            settled = not joins_groups(graph, component)
         if missing_share(rows.select("id", "raw"), component, least, sample) <= most_missing:
             break
     else:
