@@ -3,7 +3,8 @@
 The tree is learned from the urls themselves.  Segments that vary (numbers, long hex,
 or values that are rare among a host's paths) become wildcards; branches of a host whose
 labels look alike are merged; a template is rejected when the smoothed share of good urls
-among its labelled ones is low.  Urls that a rule decides are the labelled ones.
+among its labelled ones is low.  Labels are the caller's, and for other urls the verdict of
+a rule that decides them.
 """
 
 from __future__ import annotations
@@ -114,10 +115,11 @@ def judged_templates(shapes: DataFrame, options: TreeOptions = TreeOptions()) ->
     )
 
 
-def filter_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", options: TreeOptions = TreeOptions()) -> DataFrame:
+def filter_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", options: TreeOptions = TreeOptions(), label: str | None = None) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
-    The verdict is that of the longest fitting rule, else the template tree's.  A template
+    The verdict is that of the longest fitting rule, else the template tree's.  The tree learns
+    from the column ``label``, "allow" or "block", and where it is null from the rules.  A template
     without labelled urls has purity 0.5.  Null urls and urls without ``://`` have an empty
     host and path and are judged together.  Columns of ``pages`` with one of these names are
     replaced; repeated rows count each time.
@@ -125,10 +127,10 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", option
     made = ["host", "path", "rule", "verdict", "template", "purity"]
     kept = [c for c in pages.columns if c.lower() not in made]
     link = F.col(url)
-    urls = pages.select(*kept, host_of(link).alias("host"), path_of(link).alias("path"))
+    urls = pages.select(*kept, host_of(link).alias("host"), path_of(link).alias("path"), (F.col(label) if label else F.lit(None).cast("string")).alias("_label"))
     urls = urls.withColumn("_fit", matching_rule(F.col("host"), F.col("path"), rules) if rules else F.lit(None).cast("struct<rule:string,verdict:string>"))
     urls = urls.withColumn("shape", shape_of(F.col("path")))
-    is_a = lambda verdict: F.count(F.when(F.col("_fit.verdict") == verdict, 1))
+    is_a = lambda verdict: F.count(F.when(F.coalesce("_label", "_fit.verdict") == verdict, 1))
     shapes = urls.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("urls"), is_a("allow").alias("good"), is_a("block").alias("bad"))
     return urls.join(judged_templates(shapes, options), ["host", "shape"], "left").select(
         *kept, "host", "path", F.col("_fit.rule").alias("rule"), F.coalesce("_fit.verdict", "tree_verdict").alias("verdict"),
