@@ -4,26 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from kiln.session import spread
 
-#: Characters of text that a function gets at once; a longer text comes alone.
+#: Bytes of text that a function gets at once; a longer text comes alone.
 PIECE_CHARS = 1_000_000
 
 
-def pieces(keys: list, texts: list, limit: int = PIECE_CHARS) -> Iterator[tuple[list, list]]:
-    """Cut two parallel lists where the texts' lengths add up to ``limit``."""
-    start = held = 0
-    for i, text in enumerate(texts):
-        size = len(text or "")
-        if held and held + size > limit:
-            yield keys[start:i], texts[start:i]
-            start, held = i, 0
-        held += size
-    if start < len(texts):
-        yield keys[start:], texts[start:]
+def pieces(batch: pa.RecordBatch, limit: int = PIECE_CHARS) -> Iterator[tuple[list, list]]:
+    """Keys and texts of a batch, cut where the texts' bytes add up to ``limit``.  Only the
+    piece at hand is turned into Python strings."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    start = 0
+    while start < len(ends):
+        before = int(ends[start - 1]) if start else 0
+        stop = max(start + 1, int(np.searchsorted(ends, before + limit, side="right")))
+        part = batch.slice(start, stop - start)
+        yield part.column(0).to_pylist(), part.column(1).to_pylist()
+        start = stop
 
 
 def map_texts(
@@ -41,7 +43,7 @@ def map_texts(
     def run(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = start()
         for batch in found:
-            for keys, texts in pieces(batch.column(0).to_pylist(), batch.column(1).to_pylist(), limit):
+            for keys, texts in pieces(batch, limit):
                 made = work(keys, texts)
                 yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in arrow], schema=arrow)
 

@@ -7,9 +7,10 @@ text's n-grams, of how far apart the two ranks lie.
 
 from __future__ import annotations
 
-import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +19,21 @@ from kiln.llm.batches import map_texts
 #: N-grams in a profile.
 PROFILE = 400
 UNKNOWN = "und"
-_BETWEEN = re.compile(r"[\W\d_]+")
+#: Characters of one text whose n-grams are held at once.
+SLICE_CHARS = 1_000_000
+_BETWEEN = regex.compile(r"\P{L}+")
+
+
+def slices(text: str) -> Iterator[str]:
+    """Parts of a long text, cut between words."""
+    start = 0
+    while len(text) - start > SLICE_CHARS:
+        gap = _BETWEEN.search(text, start + SLICE_CHARS)
+        if not gap:
+            break
+        yield text[start:gap.start()]
+        start = gap.start()
+    yield text[start:] if start else text
 
 
 def ngrams(text: str) -> np.ndarray:
@@ -34,10 +49,36 @@ def ngrams(text: str) -> np.ndarray:
     return np.concatenate([one[one != 32], two, three[one != 32]])
 
 
-def counted(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    codes = np.sort(codes)
+def counted(codes: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct codes and how often each occurs, or the sum of its weights."""
+    if weights is None:
+        codes = np.sort(codes)
+    else:
+        order = np.argsort(codes, kind="stable")
+        codes, weights = codes[order], weights[order]
     starts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1]])) if len(codes) else np.empty(0, dtype=np.int64)
-    return codes[starts], np.diff(np.append(starts, len(codes)))
+    if weights is None:
+        return codes[starts], np.diff(np.append(starts, len(codes)))
+    return codes[starts], np.add.reduceat(weights, starts) if len(starts) else weights
+
+
+def count_ngrams(texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams of all texts together and their counts, a slice at a time."""
+    codes, counts = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
+    held: list[np.ndarray] = []
+    size = 0
+    for text in texts:
+        for part in slices(text):
+            held.append(ngrams(part))
+            size += len(held[-1])
+            if size > 2 * SLICE_CHARS:
+                more, n = counted(np.concatenate(held))
+                codes, counts = counted(np.concatenate([codes, more]), np.concatenate([counts, n])) if len(codes) else (more, n)
+                held, size = [], 0
+    if not held:
+        return codes, counts
+    more, n = counted(np.concatenate(held))
+    return counted(np.concatenate([codes, more]), np.concatenate([counts, n])) if len(codes) else (more, n)
 
 
 def ranked(codes: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
@@ -57,7 +98,7 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size
         def count(langs: list, texts: list) -> dict:
             out: dict = {"lang": [], "code": [], "n": []}
             for one in sorted(set(langs)):
-                codes, n = counted(np.concatenate([ngrams(t) for name, t in zip(langs, texts) if name == one]))
+                codes, n = count_ngrams(t for name, t in zip(langs, texts) if name == one)
                 out["lang"] += [one] * len(codes)
                 out["code"].append(codes)
                 out["n"].append(n)
@@ -66,7 +107,7 @@ def learn_profiles(docs: DataFrame, text: str = "text", lang: str = "lang", size
         return count
 
     known = docs.filter(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    totals = map_texts(known, lang, text, "lang string, code long, n long", start, limit=8_000_000).groupBy("lang", "code").agg(F.sum("n").alias("n"))
+    totals = map_texts(known, lang, text, "lang string, code long, n long", start).groupBy("lang", "code").agg(F.sum("n").alias("n"))
     best = F.slice(F.array_sort(F.collect_list(F.struct((-F.col("n")).alias("n"), "code"))), 1, size)
     # Each partition of codes hands on its best ones, so no task gets a whole vocabulary.
     first = totals.groupBy("lang", F.pmod("code", F.lit(64)).alias("part")).agg(best.alias("top"))
@@ -84,7 +125,7 @@ def _scorer(profiles: dict[str, list[int]], size: int):
         row[np.searchsorted(vocabulary, profile)] = np.arange(len(profile))
 
     def score(text: str | None) -> tuple[str, float]:
-        mine = ranked(*counted(ngrams(text or "")), size)
+        mine = ranked(*count_ngrams([text or ""]), size)
         if not len(mine) or not langs:
             return UNKNOWN, 0.0
         at = np.searchsorted(vocabulary, mine)

@@ -20,6 +20,9 @@ from kiln.llm.trigrams import trigram_query
 #: candidates less selective, never incomplete.
 SLOTS = 1 << 22
 MASK = "[secret]"
+SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
+#: Matches of one text that are folded into one list.
+CHUNK = 128
 
 
 @dataclass(frozen=True)
@@ -78,25 +81,35 @@ def candidates(index: DataFrame, queries: dict[str, list[list[str]]]) -> DataFra
     )
 
 
+def _chunks(items: Column) -> Column:
+    """An array cut into arrays of at most CHUNK items.  Folding over chunks, then within
+    each, keeps lists that grow during a fold short."""
+    count = F.ceil(F.size(items) / CHUNK).cast("int")
+    return F.transform(F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array().cast("array<int>")), lambda i: F.slice(items, i * CHUNK + 1, CHUNK))
+
+
 def _spans(text: Column, rule: Rule, order: int) -> Column:
     """Spans of a rule's leftmost matches that don't overlap, counted in characters."""
     # What lies between the matches gives their places.
     between = F.split(text, rule.pattern, -1)
     hits = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     value = lambda hit: F.regexp_extract(hit, rule.pattern, rule.group) if rule.group else hit
-    kind = "array<struct<start:int,rank:int,end:int,kind:string>>"
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["between"])
         end = start + F.coalesce(F.length(part["hit"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(order).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
         more = part["hit"].isNotNull() & (F.length(value(part["hit"])) >= rule.least)
-        return F.struct(end.alias("at"), F.when(more, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).cast(kind).alias("spans"))
+        return F.struct(end.alias("at"), F.when(more, F.concat(state["spans"], F.array(span))).otherwise(state["spans"]).cast(SPANS).alias("spans"))
+
+    def chunk_step(state: Column, chunk: Column) -> Column:
+        done = F.aggregate(chunk, F.struct(state["at"].alias("at"), F.array().cast(SPANS).alias("spans")), step)
+        return F.struct(done["at"].alias("at"), F.concat(state["lists"], F.array(done["spans"])).alias("lists"))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("lists"))
     parts = F.arrays_zip(between.alias("between"), hits.alias("hit"))
-    found = F.aggregate(parts, start, step, lambda state: state["spans"])
-    return F.when(F.size(hits) > 0, found).otherwise(F.array().cast(kind))
+    found = F.aggregate(_chunks(parts), start, chunk_step, lambda state: F.flatten(state["lists"]))
+    return F.when(F.size(hits) > 0, found).otherwise(F.array().cast(SPANS))
 
 
 def find_secrets(
@@ -119,7 +132,7 @@ def find_secrets(
     else:
         rows = docs
     spans = [
-        F.when(F.col(f"_may_{r.kind}"), _spans(body, r, i)).otherwise(F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>"))
+        F.when(F.col(f"_may_{r.kind}"), _spans(body, r, i)).otherwise(F.array().cast(SPANS))
         if r.kind in queries else _spans(body, r, i)
         for i, r in enumerate(rules)
     ]
@@ -132,14 +145,27 @@ def mask_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", mask:
     found = find_secrets(docs, key, text, out="_secrets", **options)
     body = F.col(text)
 
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(body, state["at"] + 1, span["start"] - state["at"])
-        new = span["start"] >= state["at"]
-        return F.struct(
-            F.greatest(state["at"], span["end"]).alias("at"),
-            F.when(new, F.concat(state["out"], gap, F.lit(mask))).otherwise(state["out"]).alias("out"),
-        )
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    masked = F.aggregate("_secrets", start, step, lambda s: F.concat(s["out"], F.substring(body, s["at"] + 1, F.length(body))))
+    def chunk_step(state: Column, spans: Column) -> Column:
+        # Places are looked up in the chunk's own stretch of the text, not in all of it.
+        first = state["at"]
+        stretch = F.substring(body, first + 1, F.greatest(F.array_max(F.transform(spans, lambda s: s["end"])) - first, F.lit(0)))
+
+        def step(inner: Column, pair: Column) -> Column:
+            span, near = pair["span"], pair["near"]
+            gap = F.substring(near, inner["at"] - first + 1, span["start"] - inner["at"])
+            return F.struct(
+                F.greatest(inner["at"], span["end"]).alias("at"),
+                F.when(span["start"] >= inner["at"], F.concat(inner["out"], gap, F.lit(mask))).otherwise(inner["out"]).alias("out"),
+            )
+
+        zero = F.struct(first.alias("at"), F.lit("").alias("out"))
+        # One array holds the stretch, so that it is cut from the text once a chunk.
+        done = F.aggregate(F.flatten(F.transform(F.array(stretch), lambda near: F.transform(spans, lambda span: F.struct(span.alias("span"), near.alias("near"))))), zero, step)
+        return F.struct(done["at"].alias("at"), F.concat(state["out"], F.array(done["out"])).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    masked = F.aggregate(
+        _chunks(F.col("_secrets")), start, chunk_step,
+        lambda s: F.concat(F.array_join(s["out"], ""), F.substring(body, s["at"] + 1, F.length(body))),
+    )
     return found.withColumn(text, F.when(F.size("_secrets") > 0, masked).otherwise(body)).drop("_secrets")

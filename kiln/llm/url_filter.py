@@ -38,7 +38,7 @@ class TreeOptions:
     depth: int = 8
     #: Branches merge when their good shares differ by less than so many standard errors.
     alike: float = 1.96
-    #: Smoothing: as many labelled urls, half of them good, are added to each template.
+    #: Smoothing: as many labelled urls with the parent's good share are added to each template.
     weight: float = 4.0
     #: Templates with a smoothed good share below this are rejected.
     least_purity: float = 0.2
@@ -86,32 +86,48 @@ def judged_templates(shapes: DataFrame, options: TreeOptions = TreeOptions()) ->
     )
     known = F.coalesce("literals", F.array().cast("array<string>"))
     general = F.transform("parts", lambda part, i: F.when(F.array_contains(known, F.concat_ws(":", i, part)), part).otherwise("*"))
-    # A branch's siblings share its parent: the template with its last literal open.
-    last = F.array_max(F.transform("general", lambda part, i: F.when((part != "*") & (part != ""), i).otherwise(-1)))
-    above = F.transform("general", lambda part, i: F.when(i == F.col("last"), "*").otherwise(part))
+    # Opening the last literal of a template gives its parent, up to the one of wildcards only.
+    rank_of = F.filter(F.transform("general", lambda part, i: F.when((part != "*") & (part != ""), i)), lambda i: i.isNotNull())
+    opened = lambda level: F.array_join(
+        F.transform("general", lambda part, i: F.when((part != "") & F.array_contains(F.slice(F.reverse("named"), 1, level), i), "*").otherwise(part)), "/"
+    )
     placed = (
         rows.join(literals, "host", "left")
         .withColumn("general", general)
-        .withColumn("last", last)
-        .select("host", "shape", "good", "bad", F.array_join("general", "/").alias("template"), F.array_join(above, "/").alias("parent"))
+        .withColumn("named", rank_of)
+        .select(
+            "host", "shape", "good", "bad",
+            F.concat(F.transform(F.sequence(F.lit(0), F.size("named")), opened), F.array(F.lit(None).cast("string"))).alias("line"),
+        )
+    )
+
+    # Counts of every template and of all above it; the last, without a path, is the host.
+    templates = placed.groupBy("host", "line").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    lines = templates.select("host", "line", "good", "bad", F.posexplode("line").alias("level", "node"))
+    nodes = lines.groupBy("host", "node").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
+    counted = lines.select("host", "line", "level", "node").join(
+        nodes.withColumnRenamed("host", "_host").withColumnRenamed("node", "_node"),
+        (F.col("host") == F.col("_host")) & F.col("node").eqNullSafe(F.col("_node")),
     )
+    branches = counted.groupBy("host", "line").agg(F.sort_array(F.collect_list(F.struct("level", "node", "good", "bad")), asc=False).alias("up"))
 
-    branches = placed.groupBy("host", "parent", "template").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad"))
-    parents = branches.groupBy("host", "parent").agg(F.sum("good").alias("all_good"), F.sum("bad").alias("all_bad"))
-    n, m = F.col("good") + F.col("bad"), F.col("all_good") + F.col("all_bad")
-    pooled = F.try_divide("all_good", m)
+    def smoothed(above: Column, node: Column) -> Column:
+        return (node["good"] + above * o.weight) / (node["good"] + node["bad"] + o.weight)
+
+    own, parent = F.element_at("up", -1), F.element_at("up", -2)
+    n, m = own["good"] + own["bad"], parent["good"] + parent["bad"]
+    pooled = F.try_divide(parent["good"], m)
     error = F.sqrt(F.try_divide(pooled * (1 - pooled), n))
-    alike = F.coalesce(F.abs(F.try_divide("good", n) - pooled) <= o.alike * error, F.lit(False))
-    good, bad = F.when(alike, F.col("all_good")).otherwise(F.col("good")), F.when(alike, F.col("all_bad")).otherwise(F.col("bad"))
-    purity = (good + o.weight / 2) / (good + bad + o.weight)
-    judged = branches.join(parents, ["host", "parent"]).select(
-        "host", "parent", "template",
-        F.when(alike, F.col("parent")).otherwise(F.col("template")).alias("branch"),
-        purity.alias("purity"),
-        F.when(purity < o.least_purity, "block").otherwise("allow").alias("tree_verdict"),
+    # A branch that labels don't tell from its siblings is judged with them.
+    alike = F.coalesce(F.abs(F.try_divide(own["good"], n) - pooled) <= o.alike * error, F.lit(False)) & parent["node"].isNotNull()
+    merged = F.when(alike, F.slice("up", 1, F.size("up") - 1)).otherwise(F.col("up"))
+    judged = branches.select(
+        "host", "line",
+        F.when(alike, parent["node"]).otherwise(own["node"]).alias("branch"),
+        F.aggregate(merged, F.lit(0.5), smoothed).alias("purity"),
     )
-    return placed.select("host", "shape", "parent", "template").join(judged, ["host", "parent", "template"]).select(
-        "host", "shape", "branch", "purity", "tree_verdict"
+    return placed.select("host", "shape", "line").join(judged, ["host", "line"]).select(
+        "host", "shape", "branch", "purity", F.when(F.col("purity") < o.least_purity, "block").otherwise("allow").alias("tree_verdict")
     )
 
 
@@ -119,20 +135,26 @@ def filter_urls(pages: DataFrame, rules: list[UrlRule], url: str = "url", option
     """``pages`` with ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
     The verdict is that of the longest fitting rule, else the template tree's.  The tree learns
-    from the column ``label``, "allow" or "block", and where it is null from the rules.  A template
-    without labelled urls has purity 0.5.  Null urls and urls without ``://`` have an empty
+    from the column ``label``, "allow" or "block", and where it is null from the rules.  A template's
+    purity leans towards its parent's, so one without labels is judged by its neighbours;
+    it is 0.5 on a host without any.  Null urls and urls without ``://`` have an empty
     host and path and are judged together.  Columns of ``pages`` with one of these names are
-    replaced; repeated rows count each time.
+    replaced, all others kept; repeated rows count each time.
     """
     made = ["host", "path", "rule", "verdict", "template", "purity"]
     kept = [c for c in pages.columns if c.lower() not in made]
     link = F.col(url)
-    urls = pages.select(*kept, host_of(link).alias("host"), path_of(link).alias("path"), (F.col(label) if label else F.lit(None).cast("string")).alias("_label"))
-    urls = urls.withColumn("_fit", matching_rule(F.col("host"), F.col("path"), rules) if rules else F.lit(None).cast("struct<rule:string,verdict:string>"))
-    urls = urls.withColumn("shape", shape_of(F.col("path")))
+    given = F.col(label) if label else F.lit(None).cast("string")
+    urls = pages.select(*kept, host_of(link).alias("_host"), path_of(link).alias("_path"), given.alias("_label"))
+    urls = urls.withColumn("_fit", matching_rule(F.col("_host"), F.col("_path"), rules) if rules else F.lit(None).cast("struct<rule:string,verdict:string>"))
+    urls = urls.withColumn("_shape", shape_of(F.col("_path")))
     is_a = lambda verdict: F.count(F.when(F.coalesce("_label", "_fit.verdict") == verdict, 1))
-    shapes = urls.groupBy("host", "shape").agg(F.count(F.lit(1)).alias("urls"), is_a("allow").alias("good"), is_a("block").alias("bad"))
-    return urls.join(judged_templates(shapes, options), ["host", "shape"], "left").select(
-        *kept, "host", "path", F.col("_fit.rule").alias("rule"), F.coalesce("_fit.verdict", "tree_verdict").alias("verdict"),
-        F.col("branch").alias("template"), "purity",
+    shapes = urls.groupBy(F.col("_host").alias("host"), F.col("_shape").alias("shape")).agg(
+        F.count(F.lit(1)).alias("urls"), is_a("allow").alias("good"), is_a("block").alias("bad")
+    )
+    judged = judged_templates(shapes, options)
+    judged = judged.select(*[F.col(c).alias(f"_{c}") for c in judged.columns])
+    return urls.join(judged, ["_host", "_shape"], "left").select(
+        *kept, F.col("_host").alias("host"), F.col("_path").alias("path"), F.col("_fit.rule").alias("rule"),
+        F.coalesce("_fit.verdict", "_tree_verdict").alias("verdict"), F.col("_branch").alias("template"), F.col("_purity").alias("purity"),
     )
