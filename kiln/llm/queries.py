@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kiln.llm import exact_dedup, language, merge_replay, near_dedup, packing, quality, secret_scan, tokens, training_order, url_filter, vector_links
+from kiln.llm import centroids, exact_dedup, language, merge_replay, near_dedup, packing, quality, secret_scan, source_audit, streaming_bpe, tokens, training_order, url_filter, vector_links
 from kiln.llm.url_filter import UrlRule
 from kiln.session import cut_lineage, prepare, scratch_path, table
 
@@ -104,3 +104,22 @@ def training_slots(spark: SparkSession, tables: str) -> DataFrame:
     docs = table(prepare(spark), tables, "documents")
     ranks = tokens.json_vocabulary(tokens.tokenizer_file("byte_bpe_50k.json"))
     return training_order.materialise(docs, ranks, scratch_path(spark, "training"), seed=20250101)
+
+
+def vector_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Embeddings in 40 clusters after five exact rounds, with how tight each cluster is."""
+    found = centroids.with_inertia(centroids.cluster(table(prepare(spark), tables, "embeddings")))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", centroids.digest_of(F.col("centroid")).alias("centroid_sha256"))
+
+
+def source_divergence(spark: SparkSession, tables: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return source_audit.divergence(table(prepare(spark), tables, "documents"))
+
+
+def streamed_tokens(spark: SparkSession, tables: str) -> DataFrame:
+    """Token count of every document, encoded as a stream, with checksums of its ids and of the
+    text they decode to."""
+    docs = table(prepare(spark), tables, "documents")
+    merges = streaming_bpe.read_merges(tokens.tokenizer_file("byte_bpe_50k.json"))
+    return streaming_bpe.checksums(docs, merges)

@@ -21,14 +21,17 @@ def rank_file(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def json_vocabulary(path: str) -> dict[bytes, int]:
-    """The same from a tokenizer's JSON file, without its special tokens.
-
-    There each byte is written as a character: printable Latin-1 bytes as themselves, the
-    others, in order, as the characters from 256 on."""
+def byte_characters() -> dict[str, int]:
+    """Characters that stand for bytes in a tokenizer's JSON file: printable Latin-1 bytes are
+    written as themselves, the others, in order, as the characters from 256 on."""
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     hidden = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
+def json_vocabulary(path: str) -> dict[bytes, int]:
+    """The same from a tokenizer's JSON file, without its special tokens."""
+    byte_of = byte_characters()
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
     special = {t["content"] for t in content.get("added_tokens", ())}
