@@ -7,6 +7,8 @@ loop that reaches its round limit raises instead of returning partial answers.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -242,56 +244,102 @@ def shortest_distances(
     )
 
 
-def grid_edges(cells: DataFrame) -> DataFrame:
-    """Directed 4-neighbour moves between open cells of each grid: ``grid, r, c, nr, nc``."""
-    open_cells = cells.filter(~F.col("blocked")).select("grid", "r", "c")
-    moves = cells.sparkSession.createDataFrame([(1, 0), (-1, 0), (0, 1), (0, -1)], "dr int, dc int")
-    step = open_cells.crossJoin(F.broadcast(moves)).select(
-        "grid", "r", "c", (F.col("r") + F.col("dr")).alias("nr"), (F.col("c") + F.col("dc")).alias("nc")
-    )
-    target = open_cells.select("grid", F.col("r").alias("nr"), F.col("c").alias("nc"))
-    return step.join(target, ["grid", "nr", "nc"])
-
-
-def grid_paths(cells: DataFrame, requests: DataFrame, max_rounds: int = 1_000_000) -> DataFrame:
+def _tile_distances(cells: pd.DataFrame) -> pd.DataFrame:
+    """Steps between the places of interest of one tile on ways that stay inside it.  All places
+    are flooded together, one step at a time."""
+    r0, c0 = cells["r"].min(), cells["c"].min()
+    r, c = (cells["r"] - r0).to_numpy(), (cells["c"] - c0).to_numpy()
+    free = np.zeros((r.max() + 3, c.max() + 3), dtype=bool)
+    free[r + 1, c + 1] = True
+    marked = cells["marked"].to_numpy()
+    pr, pc = r[marked] + 1, c[marked] + 1
+    edge = np.zeros((len(pr), *free.shape), dtype=bool)
+    edge[np.arange(len(pr)), pr, pc] = True
+    seen, steps, found = edge.copy(), 0, []
+    while edge.any():
+        source, target = np.nonzero(edge[:, pr, pc])
+        found.append((source, target, np.full(len(source), steps)))
+        near = np.zeros_like(edge)
+        near[:, 1:] |= edge[:, :-1]
+        near[:, :-1] |= edge[:, 1:]
+        near[:, :, 1:] |= edge[:, :, :-1]
+        near[:, :, :-1] |= edge[:, :, 1:]
+        edge = near & free & ~seen
+        seen |= edge
+        steps += 1
+    source, target, d = (np.concatenate(x) for x in zip(*found)) if found else [np.empty(0, dtype=np.int64)] * 3
+    at = lambda places, start, which: (places[which] - 1 + start).astype("int32")
+    return pd.DataFrame({
+        "grid": cells["grid"].iloc[0], "r": at(pr, r0, source), "c": at(pc, c0, source),
+        "r2": at(pr, r0, target), "c2": at(pc, c0, target), "d": d,
+    })
+
+
+def grid_paths(cells: DataFrame, requests: DataFrame, tile: int = 32) -> DataFrame:
     """Shortest 4-neighbour path length, in cells, for every start/goal request.
 
     ``cells``: ``grid, r, c, blocked``; ``requests``: ``request_id, grid, sr, sc, gr, gc``.
-    All requests advance together one step per round; a request leaves the frontier
-    once its goal is reached.  ``length`` is hops + 1, 0 when there is no path or an
-    end is blocked or off the grid; ``mean_length`` averages over all requests.
+    ``length`` is the number of cells on the path, both ends included, and 0 when there is no
+    path or an end is blocked or off the grid; ``mean_length`` averages over all requests.
+
+    A grid is cut into square tiles.  Within each, one task finds the steps between its starts,
+    its goals and the cells where a way may leave it.  The search then goes from tile to tile,
+    so it takes as many rounds as a path crosses tiles, and grids of one tile take none.
     """
     spark = cells.sparkSession
     rounds = Rounds(spark, "grid-paths")
-    moves = rounds.cut(grid_edges(cells))
-    open_cells = cells.filter(~F.col("blocked")).select("grid", "r", "c")
-    req = requests.select("request_id", "grid", "sr", "sc", "gr", "gc")
-    start = req.join(open_cells, (req["grid"] == open_cells["grid"]) & (req["sr"] == open_cells["r"]) & (req["sc"] == open_cells["c"])).select(
-        "request_id", req["grid"], F.col("sr").alias("r"), F.col("sc").alias("c")
+    whole = lambda name: F.col(name).cast("int").alias(name)
+    free = cells.filter(~F.col("blocked")).select("grid", whole("r"), whole("c")).distinct()
+    asked = requests.select("request_id", "grid", whole("sr"), whole("sc"), whole("gr"), whole("gc"))
+
+    # Moves from a tile's rim to the next tile.
+    sides = F.filter(
+        F.array(*[
+            F.when(F.pmod(F.col(axis), F.lit(tile)) == rim, F.struct((F.col("r") + dr).alias("nr"), (F.col("c") + dc).alias("nc")))
+            for axis, rim, dr, dc in (("r", 0, -1, 0), ("r", tile - 1, 1, 0), ("c", 0, 0, -1), ("c", tile - 1, 0, 1))
+        ]),
+        lambda move: move.isNotNull(),
     )
-    goals = req.select("request_id", F.col("gr").alias("r"), F.col("gc").alias("c"))
-    visited = rounds.cut(start.withColumn("d", F.lit(0)), "visited")
-    level = 0
+    beyond = free.select("grid", F.col("r").alias("nr"), F.col("c").alias("nc"))
+    exits = rounds.cut(free.select("grid", "r", "c", F.explode(sides).alias("to")).select("grid", "r", "c", "to.*").join(beyond, ["grid", "nr", "nc"]))
+
+    ends = asked.select("grid", F.col("sr").alias("r"), F.col("sc").alias("c")).union(asked.select("grid", "gr", "gc"))
+    places = ends.union(exits.select("grid", "r", "c")).distinct().withColumn("marked", F.lit(True))
+    tiles = free.join(places, ["grid", "r", "c"], "left").fillna(False, ["marked"])
+    kind = cells.schema["grid"].dataType.simpleString()
+    inside = rounds.cut(
+        tiles.groupBy("grid", F.floor(F.col("r") / tile).alias("tr"), F.floor(F.col("c") / tile).alias("tc")).applyInPandas(
+            lambda one: _tile_distances(one), f"grid {kind}, r int, c int, r2 int, c2 int, d bigint"
+        )
+    )
+    out_of = exits.select("grid", F.col("r").alias("r2"), F.col("c").alias("c2"), "nr", "nc")
+    hops = rounds.cut(inside.join(out_of, ["grid", "r2", "c2"]).select("grid", "r", "c", "nr", "nc", (F.col("d") + 1).alias("step")))
+
+    goals = asked.select("request_id", F.col("gr").alias("r2"), F.col("gc").alias("c2"))
+    reached = asked.select("request_id", "grid", F.col("sr").alias("r"), F.col("sc").alias("c"), F.lit(0).cast("bigint").alias("far"))
+    best, new = reached, reached
+    found = asked.select("request_id", F.lit(None).cast("bigint").alias("steps")).limit(0)
     while True:
-        # One written table per round: frontier and reached goals are read back from it.
-        found = visited.join(goals, ["request_id", "r", "c"]).select("request_id", "d")
-        frontier = visited.filter(F.col("d") == level).join(found.select("request_id"), "request_id", "left_anti")
-        if frontier.isEmpty():
-            break
-        level += 1
-        if level > max_rounds:
-            raise RoundLimitError(f"grid paths exceeded {max_rounds} rounds")
-        nxt = (
-            frontier.join(moves, ["grid", "r", "c"])
-            .select("request_id", "grid", F.col("nr").alias("r"), F.col("nc").alias("c"))
-            .join(visited.select("request_id", "r", "c"), ["request_id", "r", "c"], "left_anti")
-            .distinct()
-            .withColumn("d", F.lit(level))
+        # Ways that end in the tile just reached, then one tile further where that is shorter than any way so far.
+        ended = new.join(inside, ["grid", "r", "c"]).join(goals, ["request_id", "r2", "c2"]).select("request_id", (F.col("far") + F.col("d")).alias("steps"))
+        found = rounds.cut(found.unionByName(ended).groupBy("request_id").agg(F.min("steps").alias("steps")), "found")
+        onward = (
+            new.join(hops, ["grid", "r", "c"])
+            .groupBy("request_id", "grid", F.col("nr").alias("r"), F.col("nc").alias("c"))
+            .agg(F.min(F.col("far") + F.col("step")).alias("far"))
+        )
+        known = best.withColumnRenamed("far", "before").drop("grid")
+        new = rounds.cut(
+            onward.join(known, ["request_id", "r", "c"], "left").join(found, "request_id", "left")
+            .filter((F.col("before").isNull() | (F.col("far") < F.col("before"))) & (F.col("steps").isNull() | (F.col("far") < F.col("steps"))))
+            .select(*reached.columns),
+            "new",
         )
-        visited = rounds.cut(visited.unionByName(nxt), "visited")
-    found = visited.join(goals, ["request_id", "r", "c"]).select("request_id", "d")
-    out = req.join(found, "request_id", "left").select(
-        "request_id", "grid", "sr", "sc", "gr", "gc", F.coalesce(F.col("d") + 1, F.lit(0)).cast("bigint").alias("length")
+        if new.isEmpty():
+            break
+        best = rounds.cut(best.unionByName(new).groupBy("request_id", "grid", "r", "c").agg(F.min("far").alias("far")), "best")
+    out = asked.join(found, "request_id", "left").select(
+        "request_id", "grid", "sr", "sc", "gr", "gc", F.coalesce(F.col("steps") + 1, F.lit(0)).cast("bigint").alias("length")
     )
     mean = out.agg(F.avg("length").alias("mean_length"))
     return out.crossJoin(F.broadcast(mean))

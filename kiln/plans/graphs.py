@@ -56,3 +56,12 @@ SELECT v.vertex, coalesce(list_sort(list(d.v) FILTER (WHERE d.v IS NOT NULL)), [
        CAST(count(d.v) AS INTEGER) AS degree
 FROM v LEFT JOIN d ON d.u = v.vertex GROUP BY v.vertex
 """
+
+
+def grid_paths(spark: SparkSession, base: str) -> DataFrame:
+    """Length of the shortest way of every path request on its obstacle grid."""
+    session.prepare(spark)
+    cells = session.table(spark, base, "grid_cells").withColumnRenamed("grid_id", "grid")
+    named = {"grid_id": "grid", "start_r": "sr", "start_c": "sc", "goal_r": "gr", "goal_c": "gc"}
+    found = graph.grid_paths(cells, session.table(spark, base, "path_requests").withColumnsRenamed(named))
+    return found.withColumnsRenamed({new: old for old, new in named.items()})

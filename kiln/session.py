@@ -92,11 +92,27 @@ def cut_lineage(df: DataFrame, name: str = "round") -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(conf).delete(p, True)
+def _hadoop(spark: SparkSession, path: str):
+    """File system and path object of a path in any store that Spark reads."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _hadoop(spark, path)
+    return fs.exists(p)
+
+
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it doesn't exist."""
+    fs, p = _hadoop(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()] if fs.exists(p) else []
+
+
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder.  Callers pass only folders that they wrote themselves in the same run."""
+    fs, p = _hadoop(spark, path)
+    fs.delete(p, True)
 
 
 class Rounds:
@@ -117,7 +133,7 @@ class Rounds:
             paths = self.slots.setdefault(slot, [])
             paths.append(path)
             while len(paths) > 2:
-                _delete(self.spark, paths.pop(0))
+                delete(self.spark, paths.pop(0))
         return self.spark.read.parquet(path)
 
 

@@ -51,10 +51,10 @@ def load_events(
     )
 
 
-def as_topic_rows(messages: DataFrame, topic_name: str = "events", partitions: int = 10) -> DataFrame:
+def as_topic_rows(messages: DataFrame, topic_name: str = "events", partitions: int = 10, broker_time: Column | None = None) -> DataFrame:
     """Messages as raw topic rows (``key, value, topic, partition, offset, timestamp,
     timestampType``), spread over partitions by a hash of the id, so they can be
-    written to a file dump that the ingest stream reads."""
+    written to a file dump that the ingest stream reads.  ``broker_time`` defaults to now."""
     part = F.pmod(F.xxhash64("event_id"), F.lit(partitions)).cast("int")
     return messages.select(
         F.lit(None).cast("binary").alias("key"),
@@ -62,6 +62,6 @@ def as_topic_rows(messages: DataFrame, topic_name: str = "events", partitions: i
         F.lit(topic_name).alias("topic"),
         part.alias("partition"),
         F.monotonically_increasing_id().alias("offset"),
-        F.current_timestamp().alias("timestamp"),
+        (F.current_timestamp() if broker_time is None else broker_time).alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

@@ -12,8 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from kiln import session
+from kiln.plans import streams
 from kiln.sources import generate, topic
 from kiln.streaming import jobs
+from kiln.streaming.key_index import KeyIndex
 
 START = 1_735_689_600  # 2025-01-01T00:00:00Z
 
@@ -115,3 +117,38 @@ def test_generated_load_reads_as_a_topic(spark, tmp_path):
     generate.as_topic_rows(generate.load_events(spark, 500)).write.parquet(path)
     events = topic.parse_events(topic.read_topic(spark, path))
     assert events.count() == events.select("event_id").distinct().count() == 500
+
+
+def test_first_copies_are_kept_however_late(spark, dump, tmp_path):
+    dump(("a", 500), ("b", 500), ("b", 501))
+    dump(("late", 3), ("b", 500))
+    source = dump(("late", 3), ("a", 500), ("c", 502))
+    out = str(tmp_path / "kept")
+    for _ in range(2):
+        jobs.run_dedup(spark, source, out, str(tmp_path / "ckpt"), available_now=True, max_files_per_trigger=1).awaitTermination()
+    kept = sorted((r.event_id, r.offset) for r in jobs.read_dedup(spark, out).collect())
+    # State of "late" is behind the watermark at once, so its second copy may stay too.
+    assert [k for k in kept if k != ("late", 2000)] == [("a", 0), ("b", 1), ("c", 2002), ("late", 1000)]
+
+
+def test_key_index_reads_only_parts_that_may_hold_a_key(spark, tmp_path):
+    session.prepare(spark)
+    table = str(tmp_path / "t")
+    keys = lambda *found: spark.createDataFrame([(k, 1) for k in found], "k string, n int")
+    index = KeyIndex(spark, table, ["k"])
+    assert jobs.append_new(keys(*map(str, range(200))), table, "k", index=index) == 200
+    assert jobs.append_new(keys("5", "x", "y"), table, "k", index=index) == 2
+    assert index.suspects(keys("5", "new", "newer")).count() == 1
+    # A write that never reached the index, as after a crash, and an index opened anew.
+    keys("lost").write.mode("append").parquet(table)
+    again = KeyIndex(spark, table, ["k"])
+    assert jobs.append_new(keys("lost", "x", "z"), table, "k", index=again) == 1
+    assert again.catch_up() > 0 and again.catch_up() == 0
+    found = [r.k for r in spark.read.parquet(table).collect()]
+    assert len(found) == len(set(found)) == 204
+
+
+def test_platform_loads_all_generated_events_once(spark, tmp_path):
+    for _ in range(2):
+        got = streams.load_and_check(spark, 105, str(tmp_path / "demo")).collect()
+        assert [tuple(r) for r in got] == [(105, 116, 105, 0, 0, 525)]
