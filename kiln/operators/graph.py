@@ -59,6 +59,13 @@ def adjacency(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame
     )
 
 
+def edges_from_matrix(cells: DataFrame, size: DataFrame, row: str = "i", col: str = "j", value: str = "value") -> DataFrame:
+    """Links ``(src, dst)`` of a matrix held as its non-zero cells.  ``size`` lists the matrix's rows
+    and columns as ``vertex``; each gets a loop, so that one without links is still a vertex."""
+    links = cells.filter((F.col(value) != 0) & (F.col(row) != F.col(col))).select(F.col(row).alias("src"), F.col(col).alias("dst"))
+    return links.unionByName(size.select(F.col("vertex").alias("src"), F.col("vertex").alias("dst")))
+
+
 def _all_stars(pairs: DataFrame) -> bool:
     """Whether every larger end has one smaller end that has none itself."""
     ends = pairs.select(F.col("hi").alias("v"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(

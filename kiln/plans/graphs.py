@@ -37,9 +37,26 @@ def negative_cycle_check(spark: SparkSession, base: str) -> DataFrame:
     return dist.agg(F.coalesce(F.max(F.col("unbounded").cast("int")), F.lit(0)).cast("boolean").alias("has_negative_cycle"))
 
 
+def weight_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Summed weights of the directed links, as cells ``i, j, v``."""
+    return edges(spark, base).filter("weight is not null").groupBy(F.col("src").alias("i"), F.col("dst").alias("j")).agg(F.sum("weight").alias("v"))
+
+
+def graph_analysis(spark: SparkSession, base: str) -> DataFrame:
+    """Neighbours, degree, component and hops from the hub for every vertex, read from the weight
+    matrix: a weight other than 0 in either direction is a link."""
+    linked = session.cut_lineage(
+        graph.edges_from_matrix(weight_matrix(spark, base), graph.vertices(edges(spark, base)), value="v"), "links"
+    )
+    found = graph.adjacency(linked).join(graph.connected_components(linked), "vertex")
+    return found.join(graph.shortest_hops(linked, HUB).select("vertex", "hops"), "vertex", "left").select(
+        "vertex", "neighbours", "degree", "component", "hops"
+    )
+
+
 def matrix_product(spark: SparkSession, base: str) -> DataFrame:
     """The directed weight matrix times itself: summed weight products over all walks of two edges."""
-    weights = edges(spark, base).filter("weight is not null").groupBy(F.col("src").alias("i"), F.col("dst").alias("j")).agg(F.sum("weight").alias("v"))
+    weights = weight_matrix(spark, base)
     return joins.matmul(weights, weights).filter("v != 0").select("i", "j", F.col("v").alias("value"))
 
 

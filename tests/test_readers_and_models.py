@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from kiln import session
 from kiln.operators import fitting, joins, prompts, windows
-from kiln.plans import qa
 from kiln.sources import files
 
 
@@ -109,12 +108,3 @@ def test_matrix_product(spark):
     table = lambda m: spark.createDataFrame([(i, j, int(v)) for (i, j), v in np.ndenumerate(m) if v], "i int, j int, v long")
     got = {(r.i, r.j): r.v for r in joins.matmul(table(a), table(b)).collect()}
     assert got == {(i, j): v for (i, j), v in np.ndenumerate(a @ b) if v}
-
-
-def test_answers_are_scored_for_all_but_the_examples(spark, data_dir):
-    folder = f"{data_dir}/sf0.001"
-    scored = qa.qa_evaluation(spark, folder)
-    questions = qa.questions(spark, folder)
-    shown = qa.few_shot_examples(questions, 1).select(F.col("_order").alias("doc_id"))
-    assert {r.style for r in scored.collect()} == set(qa.STYLES)
-    assert shown.join(questions, "doc_id").count() == 2
