@@ -10,15 +10,20 @@ from kiln.plans import graphs, qa
 from kiln.sources import files
 
 
-def read_reply(text):
-    """The answer in a reply, or None if it holds no valid one."""
+def read_reply(text, style):
+    """The answer in a reply, or None if it holds no valid one of its style."""
     text = re.sub(r"(?s)<think>.*?</think>", "", text or "")
     if fence := re.search(r"(?s)```(?:json)?(.*?)```", text):
         text = fence[1]
     try:
         found = json.loads(text[text.index("{") : text.rindex("}") + 1])
-        sure = found["confidence"]
-        return found["answer"] if isinstance(found["answer"], bool) and type(sure) in (int, float) and 0 <= sure <= 1 else None
+        whole = {
+            "plain": lambda: True,
+            "few_shot": lambda: type(found["confidence"]) in (int, float) and 0 <= found["confidence"] <= 1,
+            "step_by_step": lambda: isinstance(found["reasoning"], str),
+            "role": lambda: isinstance(found["evidence"], str),
+        }
+        return found["answer"] if isinstance(found["answer"], bool) and whole[style]() else None
     except (ValueError, KeyError, TypeError):
         return None
 
@@ -29,7 +34,7 @@ def test_recorded_answers_are_evaluated_per_style(spark, data_dir):
     tries = defaultdict(dict)
     for r in session.table(spark, folder, "qa_replies").collect():
         if r.record_id in labels:
-            tries[r.style, r.record_id][r.attempt] = read_reply(r.reply)
+            tries[r.style, r.record_id][r.attempt] = read_reply(r.reply, r.style)
     want = defaultdict(list)
     for (style, record), attempts in tries.items():
         answers = [attempts[n] for n in sorted(attempts)][:4]
