@@ -54,9 +54,9 @@ def card_duel_wins(spark: SparkSession, base: str) -> DataFrame:
     return joins.duel_counts(df, "card_id", "cardClass", "health", "attack")
 
 
-def card_analysis(spark: SparkSession, base: str) -> DataFrame:
-    """Cleaned cards with rarity rank, self-kill attack count and a row id."""
-    df = _rarity_rank(drop_incomplete_cards(spark, base))
+def analyse_cards(catalogue: DataFrame) -> DataFrame:
+    """Cleaned cards of a catalogue with rarity rank, self-kill attack count and a row id."""
+    df = _rarity_rank(clean.drop_incomplete(catalogue, REQUIRED))
     df = df.withColumn("self_kill_attacks", clean.ceil_div(F.col("health"), F.col("attack")))
     return clean.with_row_id(df, "row_id").select(
         "card_id", "name", "cardClass", "rarity_rank", "self_kill_attacks", "row_id"

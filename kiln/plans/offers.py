@@ -35,11 +35,16 @@ def rank_offers_lexicographic(spark: SparkSession, base: str) -> DataFrame:
     return df.select("offer_id", "market", "rank")
 
 
-def pareto_offers(spark: SparkSession, base: str) -> DataFrame:
-    front = ranking.pareto_front(offers(spark, base), DIRECTIONS, ["market"], "offer_id")
+def undominated(listed: DataFrame) -> DataFrame:
+    """Offers that no other offer of their market beats on every criterion."""
+    front = ranking.pareto_front(listed, DIRECTIONS, ["market"], "offer_id")
     return front.select("offer_id", "market", "lender")
 
 
+def pareto_offers(spark: SparkSession, base: str) -> DataFrame:
+    return undominated(offers(spark, base))
+
+
 def sort_offers_by_rate(spark: SparkSession, base: str) -> DataFrame:
     df = offers(spark, base).select("offer_id", "interest_rate")
     order = [F.col("interest_rate").asc_nulls_last(), F.col("offer_id").asc()]
