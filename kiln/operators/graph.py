@@ -7,12 +7,14 @@ loop that reaches its round limit raises instead of returning partial answers.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.session import Rounds
+from kiln.session import Rounds, scratch_path
 
 
 class RoundLimitError(RuntimeError):
@@ -107,35 +109,49 @@ def shortest_hops(edges: DataFrame, source: int, src: str = "src", dst: str = "d
     """Breadth-first distances in edges from ``source`` over the undirected graph, with
     the lexicographically smallest shortest path to every vertex.
 
-    Level by level: the frontier's paths extend to unvisited neighbours and each new
-    vertex keeps the smallest extended path (``min`` over arrays).  Unreachable
-    vertices get NULL.
+    Each level is written once, as one parent per vertex and the place of its path among the
+    level's paths; that place is all the next level needs to choose its parents.  Neighbours of
+    a level lie in it or beside it, so earlier levels are not read again.  Paths are put
+    together at the end.  Unreachable vertices get NULL.
     """
     spark = edges.sparkSession
     rounds = Rounds(spark, "hops")
     directed = rounds.cut(both_directions(undirected_pairs(edges, src, dst)))
     verts = vertices(edges, src, dst)
-    start = verts.filter(F.col("vertex") == source).select(
-        "vertex", F.lit(0).cast("bigint").alias("hops"), F.array(F.col("vertex")).alias("path")
-    )
-    visited = rounds.cut(start, "visited")
-    frontier = visited
-    level = 0
-    while not frontier.isEmpty():
-        level += 1
-        if level > max_rounds:
+    folder = scratch_path(spark, "levels")
+
+    def write(level: DataFrame, hops: int) -> DataFrame:
+        path = f"{folder}/hops={hops}"
+        level.write.parquet(path)
+        return spark.read.schema(level.schema).parquet(path)
+
+    last = write(verts.filter(F.col("vertex") == source).select("vertex", F.lit(None).cast("bigint").alias("parent"), F.lit(0).cast("bigint").alias("place")), 0)
+    nearby, hops = last, 0
+    while not last.isEmpty():
+        hops += 1
+        if hops > max_rounds:
             raise RoundLimitError(f"shortest hops exceeded {max_rounds} levels")
-        cand = frontier.join(directed, frontier["vertex"] == directed["u"]).select(
-            F.col("v").alias("vertex"), F.array_append("path", F.col("v")).alias("path")
+        met = last.join(directed, last["vertex"] == directed["u"]).select(F.col("v").alias("vertex"), "place", F.col("u").alias("parent"))
+        new = met.join(nearby.select("vertex"), "vertex", "left_anti").groupBy("vertex").agg(F.min(F.struct("place", "parent")).alias("best"))
+        # Ids that grow with the sort order: gaps between partitions do no harm.
+        placed = new.orderBy("best.place", "vertex").select("vertex", "best.parent", F.monotonically_increasing_id().alias("place"))
+        before, last = last, write(placed, hops)
+        nearby = before.unionByName(last)
+    found = spark.read.parquet(folder).select("vertex", "parent", F.col("hops").cast("bigint").alias("hops"))
+    return verts.join(_paths(found, hops, rounds), "vertex", "left").select("vertex", "hops", "path")
+
+
+def _paths(tree: DataFrame, depth: int, rounds: Rounds) -> DataFrame:
+    """``(vertex, hops, path)``: the way from the root to each vertex of a tree of parents.  Every
+    round doubles the length of the pieces, so there are as many as ``depth`` has binary digits."""
+    pieces = tree.select("vertex", "hops", F.col("parent").alias("up"), F.array("vertex").alias("path"))
+    for _ in range(max(depth - 1, 0).bit_length()):
+        above = pieces.select(F.col("vertex").alias("up"), F.col("up").alias("_up"), F.col("path").alias("_path"))
+        joined = pieces.join(above, "up", "left")
+        pieces = rounds.cut(
+            joined.select("vertex", "hops", F.col("_up").alias("up"), F.concat(F.coalesce("_path", F.array().cast("array<bigint>")), "path").alias("path")), "paths"
         )
-        cand = cand.join(visited.select("vertex"), "vertex", "left_anti")
-        new = cand.groupBy("vertex").agg(F.min("path").alias("path")).select(
-            "vertex", F.lit(level).cast("bigint").alias("hops"), "path"
-        )
-        # One written table per level: the frontier is read back from it.
-        visited = rounds.cut(visited.unionByName(new), "visited")
-        frontier = visited.filter(F.col("hops") == level)
-    return verts.join(visited, "vertex", "left").select("vertex", "hops", "path")
+    return pieces.select("vertex", "hops", "path")
 
 
 def _cycle_vertices(parent: DataFrame, n_vertices: int) -> DataFrame:
@@ -147,7 +163,8 @@ def _cycle_vertices(parent: DataFrame, n_vertices: int) -> DataFrame:
     jump = parent.select("vertex", F.col("parent").alias("anc")).filter(F.col("anc").isNotNull())
     jump = rounds.cut(jump)
     steps = 1
-    while steps < n_vertices + 1:
+    # Walks that reach a root drop out; when none is left, there is no cycle.
+    while steps < n_vertices + 1 and not jump.isEmpty():
         nxt = jump.alias("a").join(jump.alias("b"), F.col("a.anc") == F.col("b.vertex")).select(
             F.col("a.vertex").alias("vertex"), F.col("b.anc").alias("anc")
         )
@@ -168,6 +185,64 @@ def _reachable(start: DataFrame, directed: DataFrame, rounds: Rounds) -> DataFra
     return seen
 
 
+def _latest(log: list[DataFrame]) -> DataFrame:
+    """Least distance of each vertex, and its parent then, from tables of changes."""
+    every = reduce(DataFrame.unionByName, log)
+    return every.groupBy("vertex").agg(F.min(F.struct("dist", "parent")).alias("b")).select("vertex", "b.dist", "b.parent")
+
+
+def _relax(live: DataFrame, state: DataFrame, changed: DataFrame, n: int, rounds: Rounds, tables: int = 8):
+    """Relax edges until no distance changes or a negative cycle shows.
+
+    Only vertices whose distance changed pass it on, and only they are written; ``tables`` such
+    tables are merged into one.  Returns the state, the vertices that still change, and vertices
+    on or behind a negative cycle (None if all distances have settled).
+    """
+    log, r = [state], 0
+    may_cycle = not live.filter("w < 0").isEmpty()
+    while not changed.isEmpty():
+        r += 1
+        step = changed.join(live, changed["vertex"] == live["src"]).select(
+            F.col("dst").alias("vertex"), (F.col("dist") + F.col("w")).alias("dist"), F.col("src").alias("parent")
+        )
+        best = step.groupBy("vertex").agg(F.min(F.struct("dist", "parent")).alias("b")).select("vertex", "b.dist", "b.parent")
+        known = reduce(DataFrame.unionByName, log).select("vertex", F.col("dist").alias("known"))
+        no_better = best.join(known, "vertex").filter("known <= dist").select("vertex")
+        changed = rounds.cut(best.join(no_better, "vertex", "left_anti"))
+        log.append(changed)
+        if len(log) > tables:
+            log = [rounds.cut(_latest(log), "state")]
+        if may_cycle and r & (r - 1) == 0 and r >= 4 and not changed.isEmpty():
+            cycle = _cycle_vertices(_latest(log), n)
+            if not cycle.isEmpty():
+                return _latest(log), changed, cycle
+        if may_cycle and r >= n and not changed.isEmpty():
+            return _latest(log), changed, changed.select("vertex")
+    return _latest(log), changed, None
+
+
+def _weighted(edges: DataFrame, source: int, src: str, dst: str, weight: str, rounds: Rounds):
+    """Lightest edge of every ordered pair, the start of a search from ``source``, and all vertices."""
+    directed = rounds.cut(
+        edges.filter(F.col(src).isNotNull() & F.col(dst).isNotNull() & F.col(weight).isNotNull())
+        .groupBy(F.col(src).alias("src"), F.col(dst).alias("dst"))
+        .agg(F.min(F.col(weight).cast("bigint")).alias("w"))
+    )
+    verts = vertices(edges, src, dst)
+    start = verts.filter(F.col("vertex") == source).select("vertex", F.lit(0).cast("bigint").alias("dist"), F.lit(None).cast("bigint").alias("parent"))
+    return directed, rounds.cut(start), verts
+
+
+def has_negative_cycle(edges: DataFrame, source: int, src: str = "src", dst: str = "dst", weight: str = "weight") -> bool:
+    """Whether a directed cycle of negative total weight can be reached from ``source``.  Stops at
+    the first one found."""
+    rounds = Rounds(edges.sparkSession, "cycle")
+    directed, start, verts = _weighted(edges, source, src, dst, weight, rounds)
+    if not directed.filter("w < 0").isEmpty():
+        return _relax(directed, start, start, verts.count(), rounds)[2] is not None
+    return False
+
+
 def shortest_distances(
     edges: DataFrame, source: int, src: str = "src", dst: str = "dst", weight: str = "weight"
 ) -> DataFrame:
@@ -184,61 +259,20 @@ def shortest_distances(
     """
     spark = edges.sparkSession
     rounds = Rounds(spark, "distances")
-    directed = rounds.cut(
-        edges.filter(F.col(src).isNotNull() & F.col(dst).isNotNull() & F.col(weight).isNotNull())
-        .groupBy(F.col(src).alias("src"), F.col(dst).alias("dst"))
-        .agg(F.min(F.col(weight).cast("bigint")).alias("w"))
-    )
-    verts = vertices(edges, src, dst)
+    live, state, verts = _weighted(edges, source, src, dst, weight, rounds)
     n = verts.count()
-    state = rounds.cut(
-        verts.filter(F.col("vertex") == source).select(
-            "vertex", F.lit(0).cast("bigint").alias("dist"), F.lit(None).cast("bigint").alias("parent")
-        )
-    )
-    changed = state.select("vertex")
     unbounded = spark.createDataFrame([], "vertex bigint")
-    live = directed
-    r = 0
-    while not changed.isEmpty():
-        r += 1
-        cand = (
-            changed.join(state, "vertex")
-            .join(live, F.col("vertex") == F.col("src"))
-            .select(F.col("dst").alias("vertex"), (F.col("dist") + F.col("w")).alias("d"), F.col("src").alias("p"))
-        )
-        best = cand.groupBy("vertex").agg(F.min_by(F.struct("d", "p"), F.struct("d", "p")).alias("b"))
-        joined = state.join(best, "vertex", "full_outer")
-        better = F.col("b").isNotNull() & (F.col("dist").isNull() | (F.col("b.d") < F.col("dist")))
-        nxt = joined.select(
-            "vertex",
-            F.when(better, F.col("b.d")).otherwise(F.col("dist")).alias("dist"),
-            F.when(better, F.col("b.p")).otherwise(F.col("parent")).alias("parent"),
-            better.alias("_changed"),
-        )
-        nxt = rounds.cut(nxt, "state")
-        state = nxt.drop("_changed")
-        changed = nxt.filter("_changed").select("vertex")
-        found = None
-        if r & (r - 1) == 0 and r >= 4 and not changed.isEmpty():
-            cyc = _cycle_vertices(state, n)
-            if not cyc.isEmpty():
-                found = cyc
-        if found is None and r >= n and not changed.isEmpty():
-            found = changed
-        if found is not None:
-            reach_rounds = Rounds(spark, "unbounded")
-            lost = _reachable(found, live, reach_rounds)
-            unbounded = rounds.cut(unbounded.unionByName(lost).distinct(), "unbounded")
-            live = rounds.cut(
-                live.join(unbounded.withColumnRenamed("vertex", "src"), "src", "left_anti").join(
-                    unbounded.withColumnRenamed("vertex", "dst"), "dst", "left_anti"
-                ),
-                "live",
+    state, changed, cycle = _relax(live, state, state, n, rounds)
+    while cycle is not None:
+        lost = _reachable(cycle, live, Rounds(spark, "unbounded"))
+        unbounded = rounds.cut(unbounded.unionByName(lost).distinct())
+        live = rounds.cut(
+            live.join(unbounded.withColumnRenamed("vertex", "src"), "src", "left_anti").join(
+                unbounded.withColumnRenamed("vertex", "dst"), "dst", "left_anti"
             )
-            state = rounds.cut(state.join(unbounded, "vertex", "left_anti"), "state")
-            changed = changed.join(unbounded, "vertex", "left_anti")
-            r = 0
+        )
+        kept = rounds.cut(state.join(unbounded, "vertex", "left_anti"))
+        state, changed, cycle = _relax(live, kept, changed.join(unbounded, "vertex", "left_anti"), n, rounds)
     marked = unbounded.withColumn("unbounded", F.lit(True))
     return (
         verts.join(state, "vertex", "left")

@@ -33,8 +33,8 @@ def shortest_distances(spark: SparkSession, base: str) -> DataFrame:
 
 
 def negative_cycle_check(spark: SparkSession, base: str) -> DataFrame:
-    dist = graph.shortest_distances(edges(spark, base), HUB)
-    return dist.agg(F.coalesce(F.max(F.col("unbounded").cast("int")), F.lit(0)).cast("boolean").alias("has_negative_cycle"))
+    found = graph.has_negative_cycle(edges(spark, base), HUB)
+    return spark.range(1).select(F.lit(found).alias("has_negative_cycle"))
 
 
 def weight_matrix(spark: SparkSession, base: str) -> DataFrame:

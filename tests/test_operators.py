@@ -271,7 +271,9 @@ def _bellman_ford(edges, source):
 )
 def test_distances_match_bellman_ford(spark, edges):
     got = {r.vertex: (r.distance, r.unbounded) for r in graph.shortest_distances(_graph(spark, edges), 1).collect()}
-    assert got == _bellman_ford(edges, 1)
+    want = _bellman_ford(edges, 1)
+    assert got == want
+    assert graph.has_negative_cycle(_graph(spark, edges), 1) == any(unbounded for _, unbounded in want.values())
 
 
 def test_saturating_fit_reaches_stationary_point(spark):
