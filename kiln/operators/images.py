@@ -1,120 +1,154 @@
-"""Image tables as ``(id, h, w, c, v)`` rows: filter banks, pooling and normalisation.
+"""Filter banks, pooling and normalisation of images held as one row each.
 
-A convolution is a join of pixels with the (small, broadcast) kernel table and a
-sum per output cell; pooling is a group-by on window coordinates.  Image size is
-read from the data, so images of different sizes can share a table.
+An image is ``height, width, channels`` and ``pixels``, its values row by row with the channels of
+a pixel together, as ``sources.files.read_labelled_images`` gives them.  Every operator keeps the
+other columns and works within the row, so nothing is shuffled and layers can follow each other.
+``pixel_rows`` lists the values as rows for joins and reports.
+
+An image whose pixels are NULL or not ``height * width * channels`` many gives NULL.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Values of equally large images that are worked on together.
+STACK = 1 << 20
+SHAPE = ("height", "width", "channels")
+
+
+def _stacks(pixels: pd.Series, *shape: pd.Series) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in the batch and values ``[image, row, column, channel]`` of equally large images."""
+    sizes = pd.concat(shape, axis=1, keys=SHAPE).reset_index(drop=True)
+    whole = [p is not None and len(p) == n for p, n in zip(pixels, sizes.prod(axis=1, skipna=False))]
+    for (h, w, c), part in sizes[whole].groupby(list(SHAPE)):
+        step = max(1, STACK // max(1, int(h * w * c)))
+        for at in range(0, len(part), step):
+            places = part.index[at : at + step].to_numpy()
+            yield places, np.stack([pixels.iloc[i] for i in places]).astype(float).reshape(len(places), int(h), int(w), int(c))
+
+
+def _places(n: Column, size: int, stride: int, pad: int = 0) -> Column:
+    """How many windows of ``size`` fit along a side."""
+    return F.greatest(F.lit(0), F.floor((n - size + 2 * pad) / stride) + 1).cast("int")
 
-def kernel_table(spark: SparkSession, kernels: Sequence[Sequence[Sequence[float]]], channels: int = 1) -> DataFrame:
-    """``filter, dh, dw, c, k`` rows from square kernels given per filter (same for every channel)."""
-    rows = []
-    for f, kern in enumerate(kernels):
-        for dh, row in enumerate(kern):
-            for dw, k in enumerate(row):
-                for c in range(channels):
-                    rows.append((f, dh, dw, c, float(k)))
-    return spark.createDataFrame(rows, "filter int, dh int, dw int, c int, k double")
+
+def _windows(stack: np.ndarray, size: int, stride: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each cell of a window, its values in all windows of every image."""
+    rows, columns = (max(0, (n - size) // stride + 1) for n in stack.shape[1:3])
+    for i in range(size):
+        for j in range(size):
+            yield i, j, stack[:, i : i + rows * stride : stride, j : j + columns * stride : stride][:, :rows, :columns]
+
+
+ACTIVATIONS: dict[str | None, Callable[[np.ndarray], np.ndarray]] = {
+    None: lambda z: z,
+    "relu": lambda z: np.maximum(z, 0.0),
+    "sigmoid": lambda z: 1.0 / (1.0 + np.exp(-z)),
+}
 
 
 def conv2d(
-    pixels: DataFrame,
-    kernels: DataFrame,
-    size: int,
+    images: DataFrame,
+    kernels: Sequence[Sequence[Sequence[float]]],
     bias: Sequence[float] | None = None,
     stride: int = 1,
     pad: int = 0,
     activation: str | None = "relu",
-    key: str = "id",
 ) -> DataFrame:
-    """Cross-correlation of each image with every filter, zero padding ``pad``.
+    """Cross-correlation of each image with every square kernel, summed over the channels; the
+    result has one channel per kernel.
 
-    Output side ``(n - size + 2 pad) // stride + 1``; ``activation`` is ``relu``,
-    ``sigmoid`` or None.  Pixels outside the image count as 0, which is the same as
-    contributing nothing, so padding is an index shift.
-    """
-    dims = pixels.groupBy(key).agg((F.max("h") + 1).alias("_H"), (F.max("w") + 1).alias("_W"))
-    contrib = pixels.join(F.broadcast(kernels), "c").select(
-        key,
-        "filter",
-        (F.col("h") + pad - F.col("dh")).alias("_oh"),
-        (F.col("w") + pad - F.col("dw")).alias("_ow"),
-        (F.col("v") * F.col("k")).alias("_x"),
-    )
-    contrib = contrib.filter((F.pmod("_oh", F.lit(stride)) == 0) & (F.pmod("_ow", F.lit(stride)) == 0))
-    sums = contrib.groupBy(key, "filter", (F.col("_oh") / stride).cast("int").alias("h"), (F.col("_ow") / stride).cast("int").alias("w")).agg(
-        F.sum("_x").alias("_s")
-    )
-    filters = kernels.select("filter").distinct()
-    out_h = F.floor((F.col("_H") - size + 2 * pad) / stride) + 1
-    out_w = F.floor((F.col("_W") - size + 2 * pad) / stride) + 1
-    grid = (
-        dims.select(key, F.explode(F.sequence(F.lit(0), (out_h - 1).cast("int"))).alias("h"), out_w.alias("_ow"))
-        .select(key, "h", F.explode(F.sequence(F.lit(0), (F.col("_ow") - 1).cast("int"))).alias("w"))
-        .crossJoin(F.broadcast(filters))
-    )
-    b = F.lit(0.0)
-    if bias:
-        b = F.element_at(F.array(*[F.lit(float(x)) for x in bias]), F.col("filter") + 1)
-    z = F.coalesce(F.col("_s"), F.lit(0.0)) + b
-    if activation == "relu":
-        z = F.greatest(z, F.lit(0.0))
-    elif activation == "sigmoid":
-        z = F.lit(1.0) / (1 + F.exp(-z))
-    return grid.join(sums, [key, "filter", "h", "w"], "left").select(key, "h", "w", "filter", z.alias("v"))
-
-
-def pool2d(pixels: DataFrame, size: int, stride: int, key: str = "id") -> DataFrame:
-    """Max and mean over each full ``size x size`` window (step ``stride``) per channel.
-
-    A pixel at ``h`` lies in windows ``oh = floor(h / stride) - a`` for
-    ``a < ceil(size / stride)`` that start at or before it, cover it and fit in the image.
+    Sides become ``(n - size + 2 pad) // stride + 1``.  Pixels outside the image and NULL ones
+    count as 0.  ``activation`` is ``relu``, ``sigmoid`` or None.
     """
-    dims = pixels.groupBy(key).agg((F.max("h") + 1).alias("_H"), (F.max("w") + 1).alias("_W"))
-    k = -(-size // stride)
-    offsets = F.sequence(F.lit(0), F.lit(k - 1))
-    cand = pixels.join(dims, key).select("*", F.explode(offsets).alias("_a")).select("*", F.explode(offsets).alias("_b"))
-    oh = F.floor(F.col("h") / stride) - F.col("_a")
-    ow = F.floor(F.col("w") / stride) - F.col("_b")
-    valid = (
-        (oh >= 0)
-        & (ow >= 0)
-        & (F.col("h") - oh * stride < size)
-        & (F.col("w") - ow * stride < size)
-        & (oh * stride + size <= F.col("_H"))
-        & (ow * stride + size <= F.col("_W"))
-    )
-    win = cand.filter(valid).select(key, "c", oh.cast("int").alias("h"), ow.cast("int").alias("w"), "v")
-    return win.groupBy(key, "c", "h", "w").agg(F.max("v").alias("max_v"), F.avg("v").alias("mean_v"))
-
-
-def resize_nearest(pixels: DataFrame, size: int, key: str = "id") -> DataFrame:
+    bank = np.asarray(kernels, dtype=float)
+    size = bank.shape[1]
+    start = np.zeros(len(bank)) if bias is None else np.asarray(bias, dtype=float)
+    activate = ACTIVATIONS[activation]
+
+    @F.pandas_udf("array<double>")
+    def filtered(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd.Series:
+        out = [None] * len(pixels)
+        for places, stack in _stacks(pixels, h, w, c):
+            flat = np.pad(stack.sum(axis=3), ((0, 0), (pad, pad), (pad, pad)))
+            z = start + sum(cell[..., None] * bank[:, i, j] for i, j, cell in _windows(flat, size, stride))
+            for place, image in zip(places, activate(z)):
+                out[place] = image.ravel()
+        return pd.Series(out, dtype=object)
+
+    known = F.transform("pixels", lambda x: F.coalesce(x.cast("double"), F.lit(0.0)))
+    return images.withColumns({
+        "pixels": filtered(known, *SHAPE),
+        "height": _places(F.col("height"), size, stride, pad),
+        "width": _places(F.col("width"), size, stride, pad),
+        "channels": F.lit(len(bank)),
+    })
+
+
+def pool2d(images: DataFrame, size: int, stride: int) -> DataFrame:
+    """Largest value and mean of each full ``size x size`` window, ``stride`` apart, per channel, as
+    ``max_pixels`` and ``mean_pixels`` in place of ``pixels``.  NULL pixels are left out."""
+
+    @F.pandas_udf("max_pixels array<double>, mean_pixels array<double>")
+    def pooled(pixels: pd.Series, h: pd.Series, w: pd.Series, c: pd.Series) -> pd.DataFrame:
+        most, mean = [None] * len(pixels), [None] * len(pixels)
+        for places, stack in _stacks(pixels, h, w, c):
+            top, total, count = -np.inf, 0.0, 0
+            for _, _, cell in _windows(stack, size, stride):
+                known = ~np.isnan(cell)
+                top, total, count = np.fmax(top, cell), total + np.where(known, cell, 0.0), count + known
+            top, total = np.where(count > 0, top, np.nan), np.where(count > 0, total, np.nan) / np.maximum(count, 1)
+            for place, a, b in zip(places, top, total):
+                most[place], mean[place] = a.ravel(), b.ravel()
+        return pd.DataFrame({"max_pixels": pd.Series(most, dtype=object), "mean_pixels": pd.Series(mean, dtype=object)})
+
+    both = images.withColumn("_pooled", pooled(F.col("pixels").cast("array<double>"), *SHAPE))
+    known = {c: F.transform(f"_pooled.{c}", lambda x: F.nanvl(x, F.lit(None))) for c in ("max_pixels", "mean_pixels")}
+    sides = {side: _places(F.col(side), size, stride) for side in ("height", "width")}
+    return both.withColumns(known | sides).drop("_pooled", "pixels")
+
+
+def resize_nearest(images: DataFrame, size: int) -> DataFrame:
     """Nearest-neighbour resize to ``size x size``: output (i, j) takes source
-    ``(floor(i H / size), floor(j W / size))``."""
-    dims = pixels.groupBy(key).agg((F.max("h") + 1).alias("_H"), (F.max("w") + 1).alias("_W"))
-    idx = F.sequence(F.lit(0), F.lit(size - 1))
-    grid = dims.select(key, "_H", "_W", F.explode(idx).alias("oh")).select("*", F.explode(idx).alias("ow"))
-    grid = grid.select(
-        key, "oh", "ow", F.floor(F.col("oh") * F.col("_H") / size).alias("h"), F.floor(F.col("ow") * F.col("_W") / size).alias("w")
-    )
-    return grid.join(pixels, [key, "h", "w"]).select(key, F.col("oh").alias("h"), F.col("ow").alias("w"), "c", "v")
-
-
-def scale_unit(pixels: DataFrame, key: str = "id", lo: float | None = None, hi: float | None = None) -> DataFrame:
-    """Pixels scaled to [0, 1] (``v01``) and [-1, 1] (``v11``).  With fixed ``lo, hi``
-    (0 and 255 for 8-bit images) the scale is global, else per image min and max."""
-    if lo is not None and hi is not None:
-        scaled = pixels.withColumn("v01", (F.col("v") - lo) / (hi - lo))
-    else:
-        b = pixels.groupBy(key).agg(F.min("v").alias("_lo"), F.max("v").alias("_hi"))
-        scaled = pixels.join(b, key).withColumn(
-            "v01", F.when(F.col("_hi") > F.col("_lo"), (F.col("v") - F.col("_lo")) / (F.col("_hi") - F.col("_lo"))).otherwise(0.0)
-        ).drop("_lo", "_hi")
-    return scaled.withColumn("v11", F.col("v01") * 2 - 1)
+    ``(floor(i height / size), floor(j width / size))``."""
+    h, w, c = (F.col(n) for n in SHAPE)
+
+    def source(p: Column) -> Column:
+        i, j = F.floor(p / (c * size)), F.pmod(F.floor(p / c), F.lit(size))
+        at = (F.floor(i * h / size) * w + F.floor(j * w / size)) * c + F.pmod(p, c)
+        return F.get("pixels", at.cast("int"))
+
+    whole = (F.size("pixels") == h * w * c) & (F.size("pixels") > 0)
+    resized = F.when(whole, F.transform(F.sequence(F.lit(0), c * size * size - 1), source))
+    return images.withColumn("pixels", resized).withColumns({"height": F.lit(size), "width": F.lit(size)})
+
+
+def scale_unit(images: DataFrame, lo: float | None = None, hi: float | None = None) -> DataFrame:
+    """Pixels scaled to [0, 1] (``unit_pixels``) and [-1, 1] (``signed_pixels``).  With fixed
+    ``lo, hi`` (0 and 255 for 8-bit images) the scale is global, else it is each image's least and
+    largest value; an image of one value becomes 0."""
+    low = F.array_min("pixels") if lo is None else F.lit(float(lo))
+    span = (F.array_max("pixels") if hi is None else F.lit(float(hi))) - low
+    unit = F.transform("pixels", lambda x: F.when(span > 0, (x - low) / span).when(x.isNotNull(), 0.0))
+    return images.withColumn("unit_pixels", unit).withColumn("signed_pixels", F.transform("unit_pixels", lambda x: x * 2 - 1))
+
+
+def pixel_rows(images: DataFrame, keys: Sequence[str], values: Mapping[str, str]) -> DataFrame:
+    """``keys``, place ``h, w, c`` and values of every pixel; ``values`` gives each array's name as a
+    column.  Places without any value are left out."""
+    zipped = F.arrays_zip(*[F.col(array).alias(name) for array, name in values.items()])
+    rows = images.select(*keys, "width", "channels", F.posexplode(zipped).alias("_p", "_v"))
+    place = F.floor(F.col("_p") / F.col("channels"))
+    return rows.select(
+        *keys,
+        F.floor(place / F.col("width")).cast("int").alias("h"),
+        F.pmod(place, F.col("width")).cast("int").alias("w"),
+        F.pmod("_p", "channels").cast("int").alias("c"),
+        *[F.col("_v")[name].alias(name) for name in values.values()],
+    ).na.drop("all", subset=list(values.values()))
