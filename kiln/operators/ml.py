@@ -1,15 +1,14 @@
 """Model training and evaluation on tables.
 
 Iterative fitters keep only model-sized state on the driver: each epoch is one
-pass in which every Arrow batch returns its partial gradient, and the partials
-(one small row per batch) are summed.  Trees, forests, perceptrons and k-means
+pass over rows packed into matrices, in which every task returns its partial
+gradients, and these are summed.  Trees, forests, perceptrons and k-means
 use MLlib directly.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
@@ -72,92 +71,67 @@ def sigmoid_clipped(z: np.ndarray) -> np.ndarray:
     return 1.0 / (1.0 + np.exp(-np.clip(z, -LOGIT_CLIP, LOGIT_CLIP)))
 
 
-def _batch_mask(keys, epoch: int, share: float, seed: int) -> np.ndarray:
-    """Rows of one epoch's mini-batch: the same seeded MD5 test as ``seeded_hash``."""
-    cut = int(share * 2**32)
-    out = np.empty(len(keys), dtype=bool)
-    for i, k in enumerate(keys):
-        h = int(hashlib.md5(f"{seed}:{k}:{epoch}".encode("utf-8")).hexdigest()[:8], 16)
-        out[i] = h < cut
-    return out
-
+def training_blocks(data: DataFrame, vec: str, target: str, picked: Column) -> DataFrame:
+    """Rows packed into matrices ``x``, ``y`` and ``picked``, one block per Arrow batch, so that epochs
+    don't convert rows again.  ``picked`` lists a row's epochs with a place in the mini-batch; a
+    block holds them as a line of bits per epoch."""
 
-def _partials(weights: np.ndarray, bias: np.ndarray, vec: str, target: str, sampled: Sequence[bool], key: str | None, epoch: int, share: float | None, seed: int) -> Callable:
-    """Arrow-batch function: per batch and model, row count, loss sum and gradient sums.
+    def pack(batches):
+        for pdf in batches:
+            if len(pdf):
+                epochs = max((max(p, default=0) for p in pdf["picked"]), default=0)
+                bits = np.zeros((epochs, len(pdf)), dtype=bool)
+                for row, chosen in enumerate(pdf["picked"]):
+                    bits[np.asarray(chosen, dtype=int) - 1, row] = True
+                x, y = np.stack(pdf["x"].to_numpy()).astype(float), pdf["y"].to_numpy(dtype=float)
+                yield pd.DataFrame({"x": [x.tobytes()], "y": [y.tobytes()], "picked": [np.packbits(bits, axis=1).tobytes()]})
 
-    Models marked ``sampled`` see only the epoch's seeded mini-batch rows.
-    """
-    k, d = weights.shape
+    rows = data.select(F.col(vec).alias("x"), F.col(target).alias("y"), picked.alias("picked"))
+    return rows.mapInPandas(pack, "x binary, y binary, picked binary")
 
-    def run(batches):
-        for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            x = np.stack(pdf[vec].to_numpy())
-            y = pdf[target].to_numpy(dtype=float)
-            full = np.ones(len(pdf), dtype=bool)
-            part = _batch_mask(pdf[key].to_numpy(), epoch, share, seed) if (share is not None and any(sampled)) else full
-            m = np.stack([part if s else full for s in sampled], axis=1).astype(float)
-            z = x @ weights.T + bias
-            p = sigmoid_clipped(z)
-            q = np.clip(p, PROB_CLIP, 1 - PROB_CLIP)
-            loss = (-(y[:, None] * np.log(q) + (1 - y[:, None]) * np.log(1 - q)) * m).sum(axis=0)
-            err = (p - y[:, None]) * m
-            yield pd.DataFrame(
-                {
-                    "model": np.arange(k, dtype=np.int32),
-                    "n": m.sum(axis=0).astype(np.int64),
-                    "loss": loss,
-                    "gb": err.sum(axis=0),
-                    "gw": list(err.T @ x),
-                }
-            )
 
-    return run
+def _in_batch(picked: bytes, epoch: int, n: int) -> np.ndarray:
+    """Which of a block's ``n`` rows are in the mini-batch of an epoch."""
+    line = -(-n // 8)
+    bits = np.frombuffer(picked, dtype=np.uint8)[(epoch - 1) * line : epoch * line]
+    return np.unpackbits(bits, count=n).astype(bool) if len(bits) else np.zeros(n, dtype=bool)
 
 
-def batch_gradients(
-    data: DataFrame,
-    weights: np.ndarray,
-    bias: np.ndarray,
-    vec: str,
-    target: str,
-    sampled: Sequence[bool] | None = None,
-    key: str | None = None,
-    epoch: int = 1,
-    share: float | None = None,
-    seed: int = SEED,
-):
-    """Mean loss and mean gradient of the log loss for each of ``k`` models in one pass.
+def batch_gradients(blocks: DataFrame, weights: np.ndarray, bias: np.ndarray, sampled: Sequence[bool], epoch: int):
+    """Mean loss and mean gradient of the log loss for each of ``k`` models in one pass over
+    ``training_blocks``.  Models marked ``sampled`` see only the epoch's mini-batch.
 
-    Returns arrays ``loss[k]``, ``gw[k, d]``, ``gb[k]`` and ``n[k]``.  Only one row per
-    batch and model leaves the executors.
+    Returns arrays ``loss[k]``, ``gw[k, d]``, ``gb[k]`` and ``n[k]``.  A task hands on one set of
+    sums, whatever its number of rows.
     """
     k, d = weights.shape
-    sampled = list(sampled) if sampled is not None else [False] * k
-    cols = [c for c in (key, vec, target) if c]
-    parts = data.select(*cols).mapInPandas(
-        _partials(weights, bias, vec, target, sampled, key, epoch, share, seed),
-        "model int, n bigint, loss double, gb double, gw array<double>",
-    )
-    summed = parts.groupBy("model").agg(
-        F.sum("n").alias("n"),
-        F.sum("loss").alias("loss"),
-        F.sum("gb").alias("gb"),
-        F.array(*[F.sum(F.col("gw")[j]) for j in range(d)]).alias("gw"),
-    ).collect()
-    loss = np.zeros(k)
-    gb = np.zeros(k)
-    gw = np.zeros((k, d))
-    n = np.zeros(k)
-    for r in summed:
-        i = r["model"]
-        n[i] = r["n"]
-        loss[i] = r["loss"]
-        gb[i] = r["gb"]
-        gw[i] = np.asarray(r["gw"], dtype=float)
-    safe = np.where(n > 0, n, 1)
-    return loss / safe, gw / safe[:, None], gb / safe, n
+    sampled = np.asarray(sampled, dtype=bool)
+
+    def run(batches):
+        total = np.zeros((k, d + 3))
+        for pdf in batches:
+            for x, y, picked in zip(pdf["x"], pdf["y"], pdf["picked"]):
+                y = np.frombuffer(y)[:, None]
+                x = np.frombuffer(x).reshape(len(y), d)
+                seen = np.ones((len(y), k))
+                if sampled.any():
+                    seen[:, sampled] = _in_batch(picked, epoch, len(y))[:, None]
+                p = sigmoid_clipped(x @ weights.T + bias)
+                q = np.clip(p, PROB_CLIP, 1 - PROB_CLIP)
+                err = (p - y) * seen
+                total[:, 0] += seen.sum(axis=0)
+                total[:, 1] -= ((y * np.log(q) + (1 - y) * np.log(1 - q)) * seen).sum(axis=0)
+                total[:, 2] += err.sum(axis=0)
+                total[:, 3:] += err.T @ x
+        yield pd.DataFrame({"at": np.arange(total.size), "value": total.ravel()})
+
+    sums = np.zeros(k * (d + 3))
+    for at, value in blocks.mapInPandas(run, "at long, value double").groupBy("at").sum("value").collect():
+        sums[at] = value
+    sums = sums.reshape(k, d + 3)
+    n = sums[:, 0]
+    means = sums / np.where(n > 0, n, 1)[:, None]
+    return means[:, 1], means[:, 3:], means[:, 2], n
 
 
 def train_logistic(
@@ -190,10 +164,14 @@ def train_logistic(
     v_w = np.zeros((k, width))
     m_b = np.zeros(k)
     v_b = np.zeros(k)
-    data = data.select(*([key] if key else []), vec, target).persist()
+    picked = F.array().cast("array<int>")
+    if any(sampled):
+        chosen = lambda t: seeded_hash(F.concat_ws(":", F.col(key).cast("string"), t.cast("string")), seed) < int(batch_share * 2**32)
+        picked = F.filter(F.sequence(F.lit(1), F.lit(epochs)), chosen)
+    blocks = training_blocks(data, vec, target, picked).persist()
     out: list[dict] = []
     for t in range(1, epochs + 1):
-        loss, gw, gb, n = batch_gradients(data, w, b, vec, target, sampled, key, t, batch_share, seed)
+        loss, gw, gb, n = batch_gradients(blocks, w, b, sampled, t)
         for i, (opt, lr) in enumerate(configs):
             out.append(
                 {"optimizer": opt, "lr": lr, "epoch": t, "loss": float(loss[i]), "weights": w[i].tolist(), "bias": float(b[i])}
@@ -212,7 +190,7 @@ def train_logistic(
             else:
                 w[i] -= lr * gw[i]
                 b[i] -= lr * gb[i]
-    data.unpersist()
+    blocks.unpersist()
     return out
 
 

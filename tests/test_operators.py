@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 import itertools
 import json
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from kiln.operators import clean, events, fitting, graph, joins, ranking, requests, selection, text, windows
+from kiln.operators import clean, events, fitting, graph, joins, ml, ranking, requests, selection, text, windows
 from kiln.plans import crashes
 from kiln.plans import ml as ml_plans
 from kiln.sources import topic
@@ -339,30 +341,35 @@ def test_concessions_and_floors(spark):
     assert (pick.r, pick.j, pick.f) == (12, 4, 4)
 
 
-def test_logistic_training_shares_one_scan(spark):
-    import random
-
-    from kiln.operators import ml
-
-    rng = random.Random(2)
-    rows = []
-    for i in range(400):
-        x = [rng.gauss(0, 1) for _ in range(4)]
-        rows.append((i, x, float(x[0] + 0.5 * x[1] > 0)))
-    df = spark.createDataFrame(rows, "id long, x array<double>, y double")
-    recs = ml.train_logistic(df, "x", "y", 4, [("gd", 0.5), ("adam", 0.05), ("sgd", 0.5)], epochs=15, batch_share=0.2, key="id")
-    by = {}
-    for r in recs:
-        by.setdefault(r["optimizer"], []).append(r["loss"])
-    for losses in by.values():
-        assert abs(losses[0] - math.log(2)) < 1e-12
-    assert by["gd"][-1] < by["gd"][0] and by["adam"][-1] < by["adam"][0]
-    mask = ml._batch_mask(list(range(400)), 3, 0.2, 42)
-    assert 40 < mask.sum() < 120
-    hashed = spark.range(400).select(
-        (ml.seeded_hash(F.concat_ws(":", F.col("id").cast("string"), F.lit("3"))) < int(0.2 * 2**32)).alias("m")
-    )
-    assert [r.m for r in hashed.orderBy(F.monotonically_increasing_id()).collect()] == list(mask)
+def _trained_serially(rows, optimizer, lr, epochs, share, seed=42):
+    """Loss per epoch of one logistic model, rows held in one matrix."""
+    ids, x, y = (np.array(column, dtype=float) for column in zip(*rows))
+    w, m, v, losses = np.zeros(x.shape[1] + 1), 0.0, 0.0, []
+    x = np.hstack([x, np.ones((len(x), 1))])
+    for t in range(1, epochs + 1):
+        seen = np.ones(len(x), dtype=bool)
+        if optimizer == "sgd":
+            digests = [hashlib.md5(f"{seed}:{int(i)}:{t}".encode()).hexdigest() for i in ids]
+            seen = np.array([int(d[:8], 16) < int(share * 2**32) for d in digests])
+        p = 1 / (1 + np.exp(-(x[seen] @ w)))
+        losses.append(-np.mean(y[seen] * np.log(p) + (1 - y[seen]) * np.log(1 - p)))
+        g = (p - y[seen]) @ x[seen] / seen.sum()
+        if optimizer == "adam":
+            m, v = 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g**2
+            g = (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
+        w = w - lr * g
+    return losses
+
+
+def test_logistic_training_equals_a_serial_run(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, x.tolist(), float(x[0] + 0.5 * x[1] > 0)) for i, x in enumerate(rng.standard_normal((403, 4)))]
+    df = spark.createDataFrame(rows, "id long, x array<double>, y double").repartition(5)
+    configs = [("gd", 0.5), ("adam", 0.05), ("sgd", 0.5)]
+    found = ml.train_logistic(df, "x", "y", 4, configs, epochs=15, batch_share=0.2, key="id")
+    for optimizer, lr in configs:
+        losses = [r["loss"] for r in found if r["optimizer"] == optimizer]
+        assert losses == pytest.approx(_trained_serially(rows, optimizer, lr, 15, 0.2), rel=1e-9)
 
 
 def test_dashboard_holds_every_chart_figure(spark, data_dir):
