@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from kiln import session
 from kiln.operators import text as T
+from kiln.operators.verbs import verb_lexicon
 from kiln.operators.windows import top_n_per_group
 
 # A line feed, optionally after a carriage return: the section heading pattern.
 SECTION_PATTERN = r"\r?\n"
-# Verb forms recognised by the lexicon rule, as (suffix, lemma suffix).
-VERB_SUFFIXES = (("ing", ""), ("ed", ""))
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -72,32 +71,20 @@ def section_top_tfidf(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     return T.top_tfidf(tf.filter(F.col("seq") >= 1), idf, ["doc_id", "seq"], n)
 
 
-def verb_lexicon(tokens: DataFrame) -> DataFrame:
-    """Verb lexicon derived from the corpus vocabulary by suffix rule: ``term, lemma, tag``.
+def verbs_near_keyword(
+    spark: SparkSession, base: str, keyword: str = "with", n: int = 10, lexicon: DataFrame | None = None
+) -> DataFrame:
+    """Top ``n`` verb lemmas in sentences containing ``keyword`` as a substring.
 
-    A tagger is not available to a table job; the lexicon is an input table, and
-    this rule builds one from the terms themselves.
+    ``lexicon`` holds ``term, lemma, tag``, verbs tagged ``VB``, a term once.  Without one, the verbs
+    are those that the documents themselves inflect as such.
     """
-    vocab = tokens.select("term").distinct()
-    lemma = None
-    for suffix, repl in VERB_SUFFIXES:
-        rule = F.when(
-            F.col("term").endswith(suffix) & (F.length("term") > len(suffix) + 2),
-            F.concat(F.expr(f"substring(term, 1, length(term) - {len(suffix)})"), F.lit(repl)),
-        )
-        lemma = rule if lemma is None else F.coalesce(lemma, rule)
-    return vocab.select("term", lemma.alias("lemma"), F.lit("VB").alias("tag")).filter(F.col("lemma").isNotNull())
-
-
-def verbs_near_keyword(spark: SparkSession, base: str, keyword: str = "with", n: int = 10) -> DataFrame:
-    """Top ``n`` verb lemmas in sentences containing ``keyword`` as a substring."""
     docs = documents(spark, base)
+    if lexicon is None:
+        lexicon = session.cut_lineage(verb_lexicon(T.tokenize(docs, ["doc_id"], "text", stop_words=())), "lexicon")
     sents = T.sentences(docs, "doc_id", "text").filter(F.lower("sentence").contains(keyword.lower()))
-    tokens = T.tokenize(sents, ["doc_id", "sentence_no"], "sentence", stop_words=())
-    lex = verb_lexicon(T.tokenize(docs, ["doc_id"], "text", stop_words=()))
-    verbs = tokens.join(lex.filter(F.col("tag") == "VB"), "term").groupBy("lemma").agg(
-        F.count(F.lit(1)).alias("count")
-    )
+    terms = T.tokenize(sents, ["doc_id", "sentence_no"], "sentence", stop_words=()).groupBy("term").count()
+    verbs = terms.join(lexicon.filter(F.col("tag") == "VB"), "term").groupBy("lemma").agg(F.sum("count").alias("count"))
     return top_n_per_group(verbs.withColumn("_all", F.lit(1)), ["_all"], [F.desc("count"), F.asc("lemma")], n).select(
         "rank", "lemma", "count"
     )

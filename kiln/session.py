@@ -142,6 +142,13 @@ def table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
+def tables(spark: SparkSession, base: str) -> list[str]:
+    """Names of the Parquet tables in the folder ``base``."""
+    fs, p = _hadoop(spark, base)
+    names = [s.getPath().getName() for s in fs.listStatus(p)]
+    return sorted(n.removesuffix(".parquet") for n in names if n.endswith(".parquet"))
+
+
 def spread(df: DataFrame, per_core: int = 1) -> DataFrame:
     """Spread rows over all cores before heavy per-row work when the scan yields
     fewer partitions than cores (a few large files, single row groups).  Inputs
