@@ -146,8 +146,9 @@ def train(features: DataFrame, labels: DataFrame, key: str = "doc_id", label: st
     """Fit on at most ``most_rows`` labelled rows, chosen by a hash of their key.  Rows with a
     null key or label are left out."""
     known = features.join(labels.filter(F.col(label).isNotNull()).select(key, F.col(label).alias("label")), key)
-    # Only hashes low enough for a tenth more rows than wanted are sorted, however many partitions there are.
-    share = 1.1 * most_rows / max(known.count(), 1)
+    # Only hashes low enough for slightly more rows than wanted (ten standard deviations) are sorted,
+    # however many partitions there are.
+    share = (most_rows + 10 * most_rows**0.5) / max(known.count(), 1)
     place = F.xxhash64(key)
     low = known.filter(place < int(share * 2**64) - 2**63) if share < 1 else known
     rows = low.orderBy(place, key, "label").limit(most_rows).select("features", "label").toPandas()
