@@ -56,9 +56,11 @@ def section_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 
 def section_top_terms(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """Each section's most frequent terms; section 0 (front matter) is not reported."""
+    """Each section's most frequent terms; section 0 (front matter) is not reported.  The report is
+    written as a table, which the result reads."""
     tokens = section_tokens(spark, base).filter(F.col("seq") >= 1)
-    return T.top_terms(tokens, ["doc_id", "seq"], n).select("doc_id", "seq", "rank", "term", "count")
+    report = T.top_terms(tokens, ["doc_id", "seq"], n).select("doc_id", "seq", "rank", "term", "count")
+    return session.cut_lineage(report, "section-terms")
 
 
 def section_top_tfidf(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
