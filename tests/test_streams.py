@@ -152,3 +152,15 @@ def test_platform_loads_all_generated_events_once(spark, tmp_path):
     for _ in range(2):
         got = streams.load_and_check(spark, 105, str(tmp_path / "demo")).collect()
         assert [tuple(r) for r in got] == [(105, 116, 105, 0, 0, 525)]
+
+
+def test_dedup_state_holds_live_keys_only(spark, dump, tmp_path):
+    dump(("old", 0), ("older", 1))
+    dump(("b", 200))
+    dump(("c", 201), ("b", 200))
+    source = dump(("b", 202))
+    out, checkpoint = str(tmp_path / "kept"), str(tmp_path / "ckpt")
+    jobs.run_dedup(spark, source, out, checkpoint, available_now=True, max_files_per_trigger=1).awaitTermination()
+    assert sorted(r.event_id for r in jobs.read_dedup(spark, out).collect()) == ["b", "c", "old", "older"]
+    state = {n: sorted(r.event_id for r in spark.read.parquet(f"{checkpoint}-keys/{n}").collect()) for n in session.folders(spark, f"{checkpoint}-keys")}
+    assert state == {"2": ["b", "c"], "3": ["b", "c"]}
