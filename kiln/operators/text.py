@@ -70,9 +70,8 @@ def tokenize(
 
 def term_frequency(tokens: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per document and term: ``count`` and ``tf = count / kept tokens of the document``."""
-    counts = tokens.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("count"))
-    totals = tokens.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.join(totals, list(keys)).withColumn("tf", F.col("count") / F.col("_n")).drop("_n")
+    counts = tokens.dropna(subset=list(keys)).groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("count"))
+    return counts.withColumn("tf", F.col("count") / F.sum("count").over(Window.partitionBy(*keys)))
 
 
 def inverse_document_frequency(tokens: DataFrame, keys: Sequence[str], n_docs: DataFrame) -> DataFrame:

@@ -19,6 +19,14 @@ def documents(spark: SparkSession, base: str) -> DataFrame:
     return session.spread(session.table(spark, base, "documents"))
 
 
+def documents_by_id(spark: SparkSession, base: str) -> DataFrame:
+    """Texts dealt out by document, some 16 MB of the table to a part: terms are then counted, summed
+    and ranked where their document lies, and only the texts are shuffled."""
+    session.prepare(spark)
+    docs = session.table(spark, base, "documents").select("doc_id", "text")
+    return docs.repartition(8 * docs.rdd.getNumPartitions(), "doc_id")
+
+
 def word_counts(spark: SparkSession, base: str) -> DataFrame:
     return documents(spark, base).select("doc_id", T.word_count(F.col("text")).alias("words"))
 
@@ -32,7 +40,8 @@ def tokenize_documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def term_frequency(spark: SparkSession, base: str) -> DataFrame:
-    return T.term_frequency(tokenize_documents(spark, base), ["doc_id"]).select("doc_id", "term", "count", "tf")
+    tokens = T.tokenize(documents_by_id(spark, base), ["doc_id"], "text")
+    return T.term_frequency(tokens, ["doc_id"]).select("doc_id", "term", "count", "tf")
 
 
 def _n_docs(spark: SparkSession, base: str) -> DataFrame:
