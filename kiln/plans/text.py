@@ -60,7 +60,7 @@ def top_tfidf_terms(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 
 def section_tokens(spark: SparkSession, base: str) -> DataFrame:
-    sections = split_sections(spark, base)
+    sections = T.split_sections(documents_by_id(spark, base), "doc_id", "text", SECTION_PATTERN)
     return T.tokenize(sections, ["doc_id", "seq"], "section")
 
 
