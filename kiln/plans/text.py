@@ -74,9 +74,8 @@ def section_top_terms(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
 
 def section_top_tfidf(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """TF-IDF per section, document frequency counted over all sections (front matter too)."""
-    sections = split_sections(spark, base)
-    tokens = T.tokenize(sections, ["doc_id", "seq"], "section")
-    n_sections = sections.agg(F.count(F.lit(1)).alias("n"))
+    tokens = section_tokens(spark, base)
+    n_sections = split_sections(spark, base).agg(F.count(F.lit(1)).alias("n"))
     tf = T.term_frequency(tokens, ["doc_id", "seq"])
     idf = T.inverse_document_frequency(tokens, ["doc_id", "seq"], n_sections)
     return T.top_tfidf(tf.filter(F.col("seq") >= 1), idf, ["doc_id", "seq"], n)
