@@ -98,41 +98,64 @@ def duel_counts(
     )
 
 
-def geodesic_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
-    """Distance on the WGS-84 ellipsoid by Lambert's formula for long lines.
+def _reduced_latitude(lat: Column) -> Column:
+    return F.atan((1 - WGS84_F) * F.tan(lat * (math.pi / 180.0)))
 
-    Accurate to metres for non-antipodal points; 0 for identical points.
-    """
-    f = WGS84_F
-    r = math.pi / 180.0
-    b1 = F.atan((1 - f) * F.tan(lat1 * r))
-    b2 = F.atan((1 - f) * F.tan(lat2 * r))
-    dl = (lon2 - lon1) * r
+
+def _central_angle(b1: Column, lon1: Column, b2: Column, lon2: Column) -> Column:
+    dl = (lon2 - lon1) * (math.pi / 180.0)
     hav = F.pow(F.sin((b2 - b1) / 2), 2) + F.cos(b1) * F.cos(b2) * F.pow(F.sin(dl / 2), 2)
-    sigma = 2 * F.asin(F.sqrt(F.least(F.lit(1.0), hav)))
+    return 2 * F.asin(F.sqrt(F.least(F.lit(1.0), hav)))
+
+
+def _angle_km(sigma: Column, b1: Column, b2: Column) -> Column:
     p = (b1 + b2) / 2
     q = (b2 - b1) / 2
     x = (sigma - F.sin(sigma)) * F.pow(F.sin(p), 2) * F.pow(F.cos(q), 2) / F.pow(F.cos(sigma / 2), 2)
     y = (sigma + F.sin(sigma)) * F.pow(F.cos(p), 2) * F.pow(F.sin(q), 2) / F.pow(F.sin(sigma / 2), 2)
-    d = WGS84_A_KM * (sigma - f / 2 * (x + y))
+    d = WGS84_A_KM * (sigma - WGS84_F / 2 * (x + y))
     return F.when(sigma == 0, F.lit(0.0)).otherwise(d)
 
 
+def geodesic_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Distance on the WGS-84 ellipsoid by Lambert's formula for long lines.
+
+    Accurate to metres for non-antipodal points; 0 for identical points.
+    """
+    b1, b2 = _reduced_latitude(lat1), _reduced_latitude(lat2)
+    return _angle_km(_central_angle(b1, lon1, b2, lon2), b1, b2)
+
+
 def distance_matrix(
-    places: DataFrame, key: str, lat: str, lon: str, by: str
+    places: DataFrame, key: str, lat: str, lon: str, by: str, block: int = 1000
 ) -> DataFrame:
     """Every ordered pair of places within a group, itself included, with its distance.
 
     The output is the pair table itself, so its size is the product of group sizes
-    by definition; the equi-join on ``by`` keeps it within groups.
+    by definition; the equi-join on ``by`` keeps it within groups.  A group is cut into blocks of
+    about ``block`` places, and pairs of blocks are dealt over tasks, so that a large group is
+    no longer task than many small ones.  What the formula uses more than once is a column of its own.
     """
-    a, b = places.alias("a"), places.alias("b")
-    return a.join(b, F.col(f"a.{by}") == F.col(f"b.{by}")).select(
+    sizes = places.groupBy(by).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("_blocks"))
+    total = sizes.agg(F.sum(F.col("_blocks").cast("bigint") * F.col("_blocks"))).first()[0] or 0
+    tasks = min(max(places.sparkSession.sparkContext.defaultParallelism, total // 8), 20_000)
+    dealt = places.join(sizes, by).withColumn("_own", F.pmod(F.xxhash64(key), "_blocks").cast("int")).withColumn(
+        "_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
+    )
+
+    def side(first: str, second: str) -> DataFrame:
+        return dealt.select(by, key, _reduced_latitude(F.col(lat)).alias("_lat"), lon, F.col(first).alias("_i"), F.col(second).alias("_j")).repartition(tasks, by, "_i", "_j")
+
+    a, b = side("_own", "_other").alias("a"), side("_other", "_own").hint("merge").alias("b")
+    pairs = a.join(b, [F.col(f"a.{c}") == F.col(f"b.{c}") for c in (by, "_i", "_j")]).select(
         F.col(f"a.{by}").alias(by),
         F.col(f"a.{key}").alias("from_key"),
         F.col(f"b.{key}").alias("to_key"),
-        geodesic_km(F.col(f"a.{lat}"), F.col(f"a.{lon}"), F.col(f"b.{lat}"), F.col(f"b.{lon}")).alias("distance_km"),
+        F.col("a._lat").alias("_b1"),
+        F.col("b._lat").alias("_b2"),
+        _central_angle(F.col("a._lat"), F.col(f"a.{lon}"), F.col("b._lat"), F.col(f"b.{lon}")).alias("_angle"),
     )
+    return pairs.select(by, "from_key", "to_key", _angle_km(F.col("_angle"), F.col("_b1"), F.col("_b2")).alias("distance_km"))
 
 
 def array_dot_self(arr: Column) -> Column:
