@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import functions as F
+
+from kiln import session
+from kiln.operators import joins, prompts
 from kiln.plans import text
+from kiln.streaming import jobs
 
 
 def test_terms_are_counted_where_their_document_lies(spark, tmp_path):
@@ -11,3 +18,37 @@ def test_terms_are_counted_where_their_document_lies(spark, tmp_path):
     found = text.term_frequency(spark, str(tmp_path))
     assert {(r.doc_id, r.term, r["count"], round(r.tf, 3)) for r in found.collect()} == {(1, "b", 2, 1.0), (2, "c", 2, 0.667), (2, "d", 1, 0.333)}
     assert text.term_frequency(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_distances_of_a_group_in_blocks(spark):
+    places = spark.createDataFrame([(i, i % 2, float(i), 2.0 * i) for i in range(14)] + [(99, None, 0.0, 0.0)], "key int, nation int, lat double, lon double")
+    one, many = ({(r.from_key, r.to_key): r.distance_km for r in joins.distance_matrix(places, "key", "lat", "lon", "nation", block=b).collect()} for b in (100, 2))
+    assert one == many and set(one) == {(i, j) for i in range(14) for j in range(14) if i % 2 == j % 2}
+
+
+def test_ids_of_frequent_and_rare_terms(spark):
+    tokens = spark.createDataFrame([(1, 0, "a"), (1, 1, "b"), (1, 2, "x"), (2, 0, "a"), (2, 1, "c")], "k int, pos int, term string")
+    vocab = spark.createDataFrame([("a", 2), ("b", 3), ("c", 4)], "term string, token_id long")
+    for frequent in (0, 3, 100):
+        got = {r.k: (list(r.input_ids), r.length) for r in prompts.token_ids(tokens, vocab, "k", 4, frequent=frequent).collect()}
+        assert got == {1: ([2, 3, 1, 0], 3), 2: ([2, 4, 0, 0], 2)}
+
+
+def test_one_day_is_written_by_several_tasks(spark, tmp_path):
+    rows = spark.range(2000).select(F.col("id").alias("n"), F.lit("2025-01-01").alias("day"))
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    try:
+        assert jobs.append_new(rows, str(tmp_path / "t"), "n", partition_by="day", sort_by=["n"]) == 2000
+    finally:
+        spark.conf.set(name, before)
+    assert len([f for f in os.listdir(tmp_path / "t" / "day=2025-01-01") if f.endswith(".parquet")]) > 1
+
+
+def test_broadcasts_are_small_only_inside(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    with session.small_broadcasts(spark):
+        assert spark.conf.get(name) == "1m"
+    assert spark.conf.get(name) == before
