@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kiln.session import Rounds, scratch_path
+from kiln.session import Rounds, scratch_path, small_broadcasts
 
 
 class RoundLimitError(RuntimeError):
@@ -262,17 +262,18 @@ def shortest_distances(
     live, state, verts = _weighted(edges, source, src, dst, weight, rounds)
     n = verts.count()
     unbounded = spark.createDataFrame([], "vertex bigint")
-    state, changed, cycle = _relax(live, state, state, n, rounds)
-    while cycle is not None:
-        lost = _reachable(cycle, live, Rounds(spark, "unbounded"))
-        unbounded = rounds.cut(unbounded.unionByName(lost).distinct())
-        live = rounds.cut(
-            live.join(unbounded.withColumnRenamed("vertex", "src"), "src", "left_anti").join(
-                unbounded.withColumnRenamed("vertex", "dst"), "dst", "left_anti"
+    with small_broadcasts(spark):
+        state, changed, cycle = _relax(live, state, state, n, rounds)
+        while cycle is not None:
+            lost = _reachable(cycle, live, Rounds(spark, "unbounded"))
+            unbounded = rounds.cut(unbounded.unionByName(lost).distinct())
+            live = rounds.cut(
+                live.join(unbounded.withColumnRenamed("vertex", "src"), "src", "left_anti").join(
+                    unbounded.withColumnRenamed("vertex", "dst"), "dst", "left_anti"
+                )
             )
-        )
-        kept = rounds.cut(state.join(unbounded, "vertex", "left_anti"))
-        state, changed, cycle = _relax(live, kept, changed.join(unbounded, "vertex", "left_anti"), n, rounds)
+            kept = rounds.cut(state.join(unbounded, "vertex", "left_anti"))
+            state, changed, cycle = _relax(live, kept, changed.join(unbounded, "vertex", "left_anti"), n, rounds)
     marked = unbounded.withColumn("unbounded", F.lit(True))
     return (
         verts.join(state, "vertex", "left")
