@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from kiln import session
 from kiln.operators import joins, prompts
 from kiln.plans import text
+from kiln.sources import topic
 from kiln.streaming import jobs
 
 
@@ -52,3 +53,19 @@ def test_broadcasts_are_small_only_inside(spark):
     with session.small_broadcasts(spark):
         assert spark.conf.get(name) == "1m"
     assert spark.conf.get(name) == before
+
+
+def test_a_task_decodes_a_bounded_share_of_a_topic(spark, tmp_path):
+    # Messages made up for the test, in a single file.
+    made = spark.range(4000).select(
+        F.lit(None).cast("binary").alias("key"), F.when(F.col("id") > 0, F.rpad(F.col("id").cast("string"), 1000, "x").cast("binary")).alias("value"),
+        F.lit("t").alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"),
+    )
+    made.coalesce(1).write.parquet(str(tmp_path / "topic"))
+    raw = topic.read_topic(spark, str(tmp_path / "topic"))
+    dealt = topic.spread_messages(raw, task_bytes=100_000)
+    sizes = [r[1] for r in dealt.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("value"))).collect()]
+    assert max(sizes) < 200_000 and sum(sizes) == 3_999_000
+    assert dealt.select("offset").distinct().count() == 4000
+    assert topic.spread_messages(raw).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert topic.spread_messages(raw.limit(0)).count() == 0
