@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from kiln.session import spread
+from kiln.session import small_batches, spread
 
 #: Bytes of text that a function gets at once; a longer text comes alone.
 PIECE_CHARS = 1_000_000
@@ -47,4 +47,5 @@ def map_texts(
                 made = work(keys, texts)
                 yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in arrow], schema=arrow)
 
+    small_batches(docs.sparkSession)
     return spread(docs.select(key, text)).mapInArrow(run, schema)

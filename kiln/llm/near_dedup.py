@@ -28,6 +28,8 @@ from kiln.session import cut_lineage
 
 #: Coordinates of a sketch.
 COORDINATES = 192
+#: Bytes of text hashed at once; hashing holds some 50 bytes for each.
+PIECE = 250_000
 #: Texts in a block; two blocks meet in one step.
 BLOCK = 256
 _U = np.uint64
@@ -112,7 +114,7 @@ def signatures(docs: DataFrame, words: int, rows: int, key: str, text: str) -> D
         }
 
     kind = docs.schema[key].dataType.simpleString()
-    return map_texts(docs, key, text, f"id {kind}, n_shingles long, same binary, bands array<long>", lambda: work)
+    return map_texts(docs, key, text, f"id {kind}, n_shingles long, same binary, bands array<long>", lambda: work, PIECE)
 
 
 def shared_counts(sets: list[np.ndarray], columns: int = 8192) -> np.ndarray:
@@ -156,7 +158,7 @@ def near_links(docs: DataFrame, unique: DataFrame, words: int, percent: int, key
         return {"id": keys, "shingles": [s.tobytes() for s in shingle_sets(texts, words)]}
 
     texts = rows_with(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), families, "id")
-    sets = map_texts(texts, "id", "text", f"id {kind}, shingles binary", lambda: work)
+    sets = map_texts(texts, "id", "text", f"id {kind}, shingles binary", lambda: work, PIECE)
     met = facing_blocks(sets.join(families, "id"), "component", BLOCK)
 
     def run(batches):

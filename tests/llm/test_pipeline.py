@@ -2,9 +2,12 @@
 
 import random
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
+from kiln.llm.batches import map_texts
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = {
@@ -49,3 +52,11 @@ def test_whole_pipeline(spark, tmp_path, rows):
     spark.createDataFrame(rows, DOCS).write.parquet(str(tmp_path / "documents.parquet"))
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {p.doc_id for p in pieces} == ({*range(10, 18), 20, 33, None} if rows else set())
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(0, 3000, 1, 1).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), 10_000).alias("text"))
+    lengths = map_texts(docs, "doc_id", "text", "id long, n long", lambda: lambda keys, texts: {"id": keys, "n": [len(t) for t in texts]})
+    assert lengths.agg(F.count("id"), F.sum("n")).first() == (3000, 30_000_000)
+    sizes = docs.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.nbytes]}) for b in batches), "n long").collect()
+    assert max(r["n"] for r in sizes) < 8_000_000 and sum(r["n"] for r in sizes) > 30_000_000
